@@ -45,9 +45,15 @@ def ordered_concat(value: Column | str, order: Column | str) -> Column:
 
 def approx_distinct(col: Column | str, lg_nominal_entries: int = 14) -> Column:
     """Bounded-memory distinct count (theta sketch): exact while the count
-    stays below the sketch's nominal entries, about 0.8% error above."""
+    stays below the sketch's nominal entries, about 0.8% error above.
+
+    The sketch skips empty values, so every value is prefixed with one byte
+    first; distinct values stay distinct and the empty one is counted.
+    Nulls are not counted.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nominal_entries))
+    marked = F.concat(F.lit(b"\x01"), c.cast("binary"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_nominal_entries))
 
 
 def top_k_per_group(
