@@ -18,7 +18,7 @@ _MAX_MS = 253402300799999
 
 def _integral_millis(v: Column) -> Column:
     """Integral milliseconds of ``$.time`` in a parsed object, else null."""
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.time"))
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.time", "variant"))
     as_decimal = F.try_variant_get(v, "$.time", "decimal(38,6)")
     as_text = F.try_variant_get(v, "$.time", "string")
     ms = (
@@ -42,7 +42,7 @@ def parse_json_event(payload: Column | str) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     v = F.try_parse_json(p)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
-    name_kind = F.schema_of_variant(F.try_variant_get(v, "$.name"))
+    name_kind = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))
     ms = _integral_millis(v)
     ok = F.coalesce(is_object & (name_kind == "STRING") & ms.isNotNull(), F.lit(False))
     return F.when(

@@ -56,7 +56,7 @@ def level_of(pieces: Column) -> Column:
     joined = F.concat_ws(",", F.slice(pieces, 8, 4))
     v = F.try_parse_json(joined)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.level"))
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.level", "variant"))
     return F.when(is_object & (kind == "STRING"), F.try_variant_get(v, "$.level", "string"))
 
 
