@@ -42,7 +42,7 @@ def person_mirror_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MIRROR_SQL = f"""
 SELECT id, r.name AS name FROM (
-  SELECT id, arg_max({'kind': kind, 'name': name}, change_seq) AS r
+  SELECT id, arg_max({{'kind': kind, 'name': name}}, change_seq) AS r
   FROM ({CHANGELOG_SQL}) WHERE source_table = 'person' AND kind <> 1 AND id IS NOT NULL
   GROUP BY id)
 WHERE r.kind <> 3

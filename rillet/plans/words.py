@@ -19,13 +19,14 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_ticks")
 
 
-_N64 = F.col("n").cast("bigint")
+def _n64():
+    return F.col("n").cast("bigint")
 
 
 def word_tumbling_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-word sum of ``n`` in 3-second tumbling windows of arrival time."""
     out = windows.tumbling_agg(_ticks(spark, tables_dir), "arrived_at", "3 seconds", ["word"],
-                               [F.sum(_N64).alias("total")])
+                               [F.sum(_n64()).alias("total")])
     return out.select("word", "window_start", "window_end", "total")
 
 
@@ -42,7 +43,7 @@ SELECT word, {_duck_window(3)}, CAST(sum(n) AS BIGINT) AS total FROM word_ticks
 def word_sliding_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-word sum of ``n`` over 12-second windows sliding every 6 seconds."""
     out = windows.sliding_agg(_ticks(spark, tables_dir), "arrived_at", "12 seconds", "6 seconds",
-                              ["word"], [F.sum(_N64).alias("total")])
+                              ["word"], [F.sum(_n64()).alias("total")])
     return out.select("word", "window_start", "window_end", "total")
 
 
@@ -59,7 +60,7 @@ def window_all_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One total per 3-second window over all words, labelled with its first word."""
     out = windows.tumbling_agg(
         _ticks(spark, tables_dir), "arrived_at", "3 seconds", [],
-        [F.min_by("word", "seq").alias("first_key"), F.sum(_N64).alias("total")],
+        [F.min_by("word", "seq").alias("first_key"), F.sum(_n64()).alias("total")],
     )
     return out.select("window_start", "window_end", "first_key", "total")
 
@@ -115,7 +116,7 @@ WORD_TOTALS_SQL = "SELECT word, CAST(sum(n) AS BIGINT) AS total FROM word_ticks
 def word_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of ``n`` per word and 3-second window, from a mergeable sum and count."""
     out = windows.tumbling_agg(_ticks(spark, tables_dir), "arrived_at", "3 seconds", ["word"],
-                               [(F.sum(_N64) / F.count(F.lit(1))).alias("avg_n")])
+                               [(F.sum(_n64()) / F.count(F.lit(1))).alias("avg_n")])
     return out.select("word", "window_start", "window_end", "avg_n")
 
 
@@ -154,7 +155,7 @@ def top_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = _ticks(spark, tables_dir)
     totals = ticks.groupBy(
         windows.floor_time("arrived_at", 3600).alias("hour_start"), "word"
-    ).agg(F.sum(_N64).alias("total"))
+    ).agg(F.sum(_n64()).alias("total"))
     top = aggregates.top_k_per_group(
         totals, ["hour_start"], [F.col("total").desc(), F.col("word").asc()], TOP_WORDS
     )
@@ -244,5 +245,36 @@ FIRST_TICK_SQL = "SELECT seq, word, n FROM word_ticks ORDER BY seq LIMIT 1"
 
 def word_totals_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the all-time word totals."""
-    return _ticks(spark, tables_dir).groupBy("word").agg(F.sum(_N64).alias("total"))
+    return _ticks(spark, tables_dir).groupBy("word").agg(F.sum(_n64()).alias("total"))
 
+
+
+def total_n_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the tuples elsewhere and report the total of ``n`` and the row
+    count from that same pass."""
+    from rillet.operators.metrics import write_observed
+    from rillet.session import work_path
+
+    ticks = _ticks(spark, tables_dir)
+    got = write_observed(
+        ticks, work_path(spark, "ticks_copy"),
+        [F.sum(_n64()).alias("total_n"), F.count(F.lit(1)).alias("rows")],
+    )
+    return spark.createDataFrame([(got["total_n"], got["rows"])], "total_n bigint, rows bigint")
+
+
+TOTAL_N_SQL = "SELECT CAST(sum(n) AS BIGINT) AS total_n, CAST(count(*) AS BIGINT) AS rows FROM word_ticks"
+
+
+def word_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word totals for every tuple, from the stateful stream."""
+    from rillet.streaming.jobs import word_running_totals as stream_job
+
+    return stream_job(spark, tables_dir)
+
+
+def word_totals_stateful(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time word totals from the stateful stream."""
+    from rillet.streaming.jobs import word_totals_stateful as stream_job
+
+    return stream_job(spark, tables_dir)
