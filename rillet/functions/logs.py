@@ -30,18 +30,22 @@ CHECKS = ("blank", "arity", "time", "level")
 
 
 def log_time(text: Column) -> Column:
-    """UTC timestamp of a log time text, null unless it is a real calendar time."""
+    """UTC timestamp of a log time text, null unless it is a real calendar time.
+
+    One pattern test validates the layout; one split at ``-``, ``:``, space
+    and ``.`` then yields the seven numbers.
+    """
+    parts = F.split(text, "[-: .]", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME_PATTERN, i).cast("int")
+        return F.get(parts, i).cast("int")
 
-    matches = text.rlike(LOG_TIME_PATTERN)
-    hour, minute, second = part(4), part(5), part(6)
-    seconds = ((second * 1000 + part(7)) / F.lit(1000)).cast("decimal(8,3)")
+    hour, minute, second = part(3), part(4), part(5)
+    seconds = ((second * 1000 + part(6)) / F.lit(1000)).cast("decimal(8,3)")
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
-        matches & in_range,
-        F.try_make_timestamp(part(1), part(2), part(3), hour, minute, seconds, F.lit("UTC")),
+        text.rlike(LOG_TIME_PATTERN) & in_range,
+        F.try_make_timestamp(part(0), part(1), part(2), hour, minute, seconds, F.lit("UTC")),
     )
 
 

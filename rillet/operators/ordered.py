@@ -56,6 +56,7 @@ def exclusive_running_max(
     value_col: str,
     out_col: str,
     buckets: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
 
@@ -63,10 +64,12 @@ def exclusive_running_max(
     equal-width buckets of the sequence; the running maximum inside a bucket
     is a partitioned window, and the maximum of all earlier buckets comes
     from a per-bucket table (``buckets`` rows) that is broadcast back.
-    Null when no earlier row exists.
+    Null when no earlier row exists.  ``bounds`` may give any ``(lo, hi)``
+    enclosing the sequence (say, from the raw table's column) to spare a
+    pass over ``df``.
     """
     spark = df.sparkSession
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
     n = buckets or order_buckets(spark)

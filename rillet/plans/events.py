@@ -77,8 +77,10 @@ JSON_PARSE_SQL = f"SELECT recv_seq, name, event_time FROM ({VALID_EVENTS_SQL})"
 
 def lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events with their window, ``progress`` and ``late`` flag."""
-    ev = valid_events(_events(spark, tables_dir))
-    return windows.mark_late(ev, "recv_seq", "event_time", WINDOW_SECONDS, DELAY_SECONDS)
+    raw = _events(spark, tables_dir)
+    bounds = raw.agg(F.min("recv_seq"), F.max("recv_seq")).first()
+    return windows.mark_late(valid_events(raw), "recv_seq", "event_time",
+                             WINDOW_SECONDS, DELAY_SECONDS, bounds=tuple(bounds))
 
 
 def json_event_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,8 +115,10 @@ LEVEL_EXTRACT_SQL = f"SELECT line_id, level FROM ({LOG_CHECKS_SQL}) WHERE len(pc
 
 def log_level_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines per level and 5-second event-time window, late lines dropped."""
-    ok = accepted_lines(_logs(spark, tables_dir))
-    marked = windows.mark_late(ok, "line_id", "event_time", WINDOW_SECONDS, DELAY_SECONDS)
+    raw = _logs(spark, tables_dir)
+    bounds = raw.agg(F.min("line_id"), F.max("line_id")).first()
+    marked = windows.mark_late(accepted_lines(raw), "line_id", "event_time",
+                               WINDOW_SECONDS, DELAY_SECONDS, bounds=tuple(bounds))
     return marked.where(~F.col("late")).groupBy("level", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt")
     )
