@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.functions.text import tokens
-from rillet.operators import windows
-from rillet.session import use_utc
+from rillet.operators import aggregates, windows
+from rillet.session import order_buckets, use_utc
 from rillet.sources.tables import stream_table
 from rillet.streaming import runner
 
@@ -99,10 +99,64 @@ def running_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> Non
     runner.run_stream(out, "append", store, checkpoint)
 
 
+class RunningTotalsWriter:
+    """``foreachBatch`` handler keeping per-word totals as a versioned table.
+
+    Batch ``b`` reads the totals written by batch ``b - 1``, emits each of its
+    rows' running totals (a bucketed running sum inside the batch plus the
+    word's earlier total) and writes the new totals as version ``b``.  A
+    replayed batch reads the same earlier version and overwrites its own, so
+    it changes nothing.  Everything runs as JVM-side DataFrame work.
+    """
+
+    def __init__(self, store: str, state: str):
+        self.store = store
+        self.state = state
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.parquet(f"{self.state}/batch={batch_id - 1}")
+        except Exception:
+            return None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("seq", "word", F.col("n").cast("bigint").alias("n")).persist()
+        running = aggregates.running_sum_by_key(
+            rows, "word", "seq", "n", "in_batch", order_buckets(spark)
+        )
+        totals = rows.groupBy("word").agg(F.sum("n").alias("batch_total"))
+        prev = self._previous(spark, batch_id)
+        if prev is None:
+            out = running.select("seq", "word", F.col("in_batch").alias("running_total"))
+            new_state = totals.select("word", F.col("batch_total").alias("total"))
+        else:
+            out = running.join(prev, "word", "left").select(
+                "seq", "word",
+                (F.col("in_batch") + F.coalesce(F.col("total"), F.lit(0))).alias("running_total"),
+            )
+            new_state = prev.join(totals, "word", "full").select(
+                "word",
+                (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("batch_total"), F.lit(0)))
+                .alias("total"),
+            )
+        runner.write_batch_folder(out, batch_id, self.store)
+        new_state.write.mode("overwrite").parquet(f"{self.state}/batch={batch_id}")
+        rows.unpersist()
+
+
+def running_totals_versioned_stream(stream: DataFrame, store: str, state: str, checkpoint: str) -> None:
+    """Emit every arriving tuple's running word total, state kept as table versions."""
+    runner.run_stream(stream, "append", store, checkpoint,
+                      handler=RunningTotalsWriter(store, state))
+
+
 def word_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-row running totals from the stateful stream over ``word_ticks``."""
+    """Per-row running totals from the running-total stream over ``word_ticks``."""
     use_utc(spark)
     ticks = stream_table(spark, tables_dir, "word_ticks")
     store, checkpoint = runner.new_run_paths(spark, "running_totals")
-    running_totals_stream(ticks, store, checkpoint)
+    running_totals_versioned_stream(ticks, store, f"{checkpoint}-state", checkpoint)
     return runner.read_store(spark, store).drop("batch")

@@ -38,3 +38,32 @@ def test_watermarked_stream_counts_every_row_of_first_batch(spark, sf001):
     assert stream
     for key, cnt in stream.items():
         assert cnt == counted.get(key, 0) + late.get(key, 0)
+
+
+def test_running_totals_streams_over_several_batches(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rillet.sources.tables import read_table
+    from rillet.streaming.jobs import running_totals_stream, running_totals_versioned_stream
+
+    ticks = read_table(spark, sf001, "word_ticks")
+    folder = tempfile.mkdtemp(prefix="rillet-ticks-")
+    lo, hi = ticks.agg(F.min("seq"), F.max("seq")).first()
+    third = (hi - lo) // 3 + 1
+    for r in range(3):
+        part = ticks.where((F.col("seq") - lo) / third >= r).where((F.col("seq") - lo) / third < r + 1)
+        part.coalesce(1).write.parquet(f"{folder}/part{r}")
+    want = {r.seq: r.t for r in spark.sql(
+        "SELECT seq, sum(n) OVER (PARTITION BY word ORDER BY seq) AS t FROM ticks_view"
+    ).collect()} if ticks.createOrReplaceTempView("ticks_view") is None else {}
+    for job, extra in [(running_totals_versioned_stream, True), (running_totals_stream, False)]:
+        stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", "1").parquet(
+            f"{folder}/part*")
+        store, checkpoint = runner.new_run_paths(spark, "running_test")
+        if extra:
+            job(stream, store, f"{checkpoint}-state", checkpoint)
+        else:
+            job(stream, store, checkpoint)
+        rows = runner.read_store(spark, store)
+        assert rows.select("batch").distinct().count() == 3
+        assert {r.seq: r.running_total for r in rows.collect()} == want
