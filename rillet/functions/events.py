@@ -8,7 +8,7 @@ of ASCII digits.  All of it stays inside the JVM and whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds of epoch milliseconds that map to a timestamp (years 1 to 9999).
@@ -32,12 +32,40 @@ def _integral_millis(v: Column) -> Column:
     return F.when(ms.between(_MIN_MS, _MAX_MS), ms)
 
 
-def parse_json_event(payload: Column | str) -> Column:
-    """Struct ``(name, time_ms, event_time)`` of a valid payload, else null.
+def parse_json_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``valid``, ``name``, ``time_ms`` and ``event_time`` to JSON event lines.
 
     Valid: one JSON object whose ``name`` is a JSON string and whose ``time``
     is integral milliseconds since the epoch; extra keys and white space are
-    allowed.
+    allowed.  ``name`` and the times are null for invalid lines.  The payload
+    is parsed once in its own projection and the fields are read from it, so
+    the JSON parse runs once per row.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(payload_col)))
+    v = F.col("_v")
+    fields = parsed.withColumn(
+        "_ok_shape",
+        F.coalesce(
+            F.schema_of_variant(v).startswith("OBJECT")
+            & (F.schema_of_variant(F.try_variant_get(v, "$.name", "variant")) == "STRING"),
+            F.lit(False),
+        ),
+    ).withColumn("_ms", _integral_millis(v))
+    valid = F.col("_ok_shape") & F.col("_ms").isNotNull()
+    return (
+        fields.withColumn("valid", valid)
+        .withColumn("name", F.when(valid, F.try_variant_get(v, "$.name", "string")))
+        .withColumn("time_ms", F.when(valid, F.col("_ms")))
+        .withColumn("event_time", F.timestamp_millis(F.col("time_ms")))
+        .drop("_v", "_ok_shape", "_ms")
+    )
+
+
+def parse_json_event(payload: Column | str) -> Column:
+    """Struct ``(name, time_ms, event_time)`` of a valid payload, else null.
+
+    The single-expression form of ``parse_json_events``, for use inside other
+    expressions; prefer the staged form on large inputs.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
     v = F.try_parse_json(p)

@@ -9,7 +9,7 @@ the reason a line is quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.records import comma_pieces
@@ -64,26 +64,27 @@ def level_of(pieces: Column) -> Column:
     return F.when(is_object & (kind == "STRING"), F.try_variant_get(v, "$.level", "string"))
 
 
-def parse_log_line(value: Column | str) -> Column:
-    """Struct ``(reason, event_time, host, level)`` of one log line.
+def check_log_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``reason``, ``event_time``, ``host`` and ``level`` to log lines.
 
     ``reason`` is null for an accepted line, else the first failed check of
-    ``CHECKS``; the other fields are filled as far as the checks got.
+    ``CHECKS``; the other fields are filled as far as the checks got.  The
+    work is staged in separate projections (pieces, then time and level,
+    then the reason), so the comma split, the time parse and the JSON parse
+    each run once per row instead of once per use inside conditions.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    pieces = comma_pieces(v)
-    arity_ok = F.size(pieces) == LOG_PIECES
-    event_time = F.when(arity_ok, log_time(F.get(pieces, 0)))
-    level = F.when(arity_ok, level_of(pieces))
-    reason = (
-        F.when(is_blank(v), F.lit("blank"))
-        .when(~arity_ok, F.lit("arity"))
-        .when(event_time.isNull(), F.lit("time"))
-        .when(level.isNull(), F.lit("level"))
+    staged = df.withColumn("_pieces", comma_pieces(value_col)).withColumn(
+        "_arity_ok", F.size("_pieces") == LOG_PIECES
     )
-    return F.struct(
-        reason.alias("reason"),
-        event_time.alias("event_time"),
-        F.when(arity_ok, F.get(pieces, 1)).alias("host"),
-        level.alias("level"),
+    parsed = (
+        staged.withColumn("event_time", F.when(F.col("_arity_ok"), log_time(F.get(F.col("_pieces"), 0))))
+        .withColumn("level", F.when(F.col("_arity_ok"), level_of(F.col("_pieces"))))
+        .withColumn("host", F.when(F.col("_arity_ok"), F.get(F.col("_pieces"), 1)))
+    )
+    reason = (
+        F.when(is_blank(value_col), F.lit("blank"))
+        .when(~F.col("_arity_ok"), F.lit("arity"))
+        .when(F.col("event_time").isNull(), F.lit("time"))
+        .when(F.col("level").isNull(), F.lit("level"))
     )
+    return parsed.withColumn("reason", reason).drop("_pieces", "_arity_ok")

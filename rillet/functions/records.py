@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import split_keep_inner
@@ -32,6 +32,25 @@ def parse_person(value: Column | str) -> Column:
     )
 
 
+def parse_persons(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``name`` and ``age`` (null when the line does not parse) and ``ok``.
+
+    Same rule as ``parse_person``, staged so the comma split runs once per row.
+    """
+    pieces = df.withColumn("_pieces", comma_pieces(value_col))
+    age_text = F.get(F.col("_pieces"), 1)
+    typed = pieces.withColumn(
+        "_age", F.when(age_text.rlike(AGE_PATTERN), age_text.try_cast("int"))
+    )
+    ok = (F.size("_pieces") >= 2) & F.col("_age").isNotNull()
+    return (
+        typed.withColumn("ok", ok)
+        .withColumn("name", F.when(ok, F.get(F.col("_pieces"), 0)))
+        .withColumn("age", F.when(ok, F.col("_age")))
+        .drop("_pieces", "_age")
+    )
+
+
 def tuple_line(*cols: str) -> Column:
     """Render columns as ``(a,b,c)``: plain decimals, ``null`` for nulls, no spaces."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols]

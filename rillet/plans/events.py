@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.events import parse_json_event
+from rillet.functions.events import parse_json_events
 from rillet.operators import windows
 from rillet.session import use_utc, work_path
 from rillet.sources.tables import read_table
@@ -28,26 +28,24 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_events(raw: DataFrame) -> DataFrame:
-    """``raw`` plus ``e``, the parsed event struct (null for invalid payloads)."""
-    return raw.withColumn("e", parse_json_event("payload"))
+    """``raw`` plus ``valid``, ``name``, ``time_ms`` and ``event_time``."""
+    return parse_json_events(raw, "payload")
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """``(recv_seq, received_at, name, time_ms, event_time)`` of valid payloads."""
-    return parsed_events(raw).where(F.col("e").isNotNull()).select(
-        "recv_seq", "received_at", "e.name", "e.time_ms", "e.event_time"
-    )
+    return parsed_events(raw.select("recv_seq", "received_at", "payload")).where(
+        F.col("valid")
+    ).select("recv_seq", "received_at", "name", "time_ms", "event_time")
 
 
 def json_events_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ``(recv_seq, name, event_time)``; invalid payloads go to a reject output."""
     parsed = parsed_events(_events(spark, tables_dir).select("recv_seq", "payload"))
-    parsed.where(F.col("e").isNull()).select("recv_seq", "payload").write.mode("overwrite").parquet(
+    parsed.where(~F.col("valid")).select("recv_seq", "payload").write.mode("overwrite").parquet(
         work_path(spark, "json_rejects")
     )
-    return parsed.where(F.col("e").isNotNull()).select(
-        "recv_seq", F.col("e.name").alias("name"), F.col("e.event_time").alias("event_time")
-    )
+    return parsed.where(F.col("valid")).select("recv_seq", "name", "event_time")
 
 
 VALID_EVENTS_SQL = """

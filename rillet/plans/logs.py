@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.logs import first_piece_time, level_of, parse_log_line
+from rillet.functions.logs import check_log_lines, first_piece_time, level_of
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
 from rillet.operators import windows
@@ -27,22 +27,22 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``c``, the check struct ``(reason, event_time, host, level)``."""
-    return lines.withColumn("c", parse_log_line("value"))
+    """Lines with ``reason``, ``event_time``, ``host`` and ``level``."""
+    return check_log_lines(lines, "value")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, event_time, host, level)`` of accepted lines."""
-    return checked_lines(lines).where(F.col("c.reason").isNull()).select(
-        "line_id", "c.event_time", "c.host", "c.level"
+    return checked_lines(lines.select("line_id", "value")).where(F.col("reason").isNull()).select(
+        "line_id", "event_time", "host", "level"
     )
 
 
 def log_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list: each rejected line with the first check it fails."""
     checked = checked_lines(_logs(spark, tables_dir))
-    return checked.where(F.col("c.reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", F.col("c.reason").alias("reason")
+    return checked.where(F.col("reason").isNotNull()).select(
+        "line_id", "file_name", "line_no", "reason"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.records import parse_person
+from rillet.functions.records import parse_persons
 from rillet.operators import ordered, routing
 from rillet.session import use_utc, work_path
 from rillet.sources import sinks
@@ -17,26 +17,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "person_lines")
 
 
-def parse_persons(lines: DataFrame) -> DataFrame:
-    """``(line_id, value, p)`` where ``p`` is the parsed person or null."""
-    return lines.select("line_id", "value", parse_person("value").alias("p"))
-
-
 def persons(lines: DataFrame) -> DataFrame:
     """Typed persons ``(line_id, name, age)`` of the lines that parse."""
-    return parse_persons(lines).where(F.col("p").isNotNull()).select(
-        "line_id", F.col("p.name").alias("name"), F.col("p.age").alias("age")
-    )
+    parsed = parse_persons(lines.select("line_id", "value"), "value")
+    return parsed.where(F.col("ok")).select("line_id", "name", "age")
 
 
 def person_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed person table; lines that do not parse go to a reject output."""
-    parsed = parse_persons(_lines(spark, tables_dir))
-    rejects = parsed.where(F.col("p").isNull()).select("line_id", "value")
+    parsed = parse_persons(_lines(spark, tables_dir).select("line_id", "value"), "value")
+    rejects = parsed.where(~F.col("ok")).select("line_id", "value")
     rejects.write.mode("overwrite").parquet(work_path(spark, "person_rejects"))
-    return parsed.where(F.col("p").isNotNull()).select(
-        "line_id", F.col("p.name").alias("name"), F.col("p.age").alias("age")
-    )
+    return parsed.where(F.col("ok")).select("line_id", "name", "age")
 
 
 PERSONS_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.logs import parse_log_line
+from rillet.functions.logs import check_log_lines
 from rillet.plans.events import valid_events
 from rillet.session import use_utc
 from rillet.sources.tables import stream_table
@@ -44,6 +44,6 @@ def json_event_window_counts_stream(spark: SparkSession, tables_dir: str,
 def log_level_window_counts_stream(spark: SparkSession, source: DataFrame,
                                    size_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
     """Level counts per event-time window from a stream of log lines."""
-    checked = source.select(parse_log_line("value").alias("c")).where(F.col("c.reason").isNull())
-    lines = checked.select("c.event_time", "c.level")
+    checked = check_log_lines(source, "value").where(F.col("reason").isNull())
+    lines = checked.select("event_time", "level")
     return windowed_counts(lines, "event_time", "level", size_seconds, delay_seconds)

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rillet.functions.events import parse_json_event
-from rillet.functions.logs import first_piece_time, parse_log_line
-from rillet.functions.records import parse_person, tuple_line
+from rillet.functions.events import parse_json_event, parse_json_events
+from rillet.functions.logs import check_log_lines, first_piece_time
+from rillet.functions.records import parse_person, parse_persons, tuple_line
 from rillet.functions.text import tokens, upper_full, utf8_text
 
 
@@ -46,6 +46,8 @@ def test_person_lines(spark):
     want = [("ada", 28), ("bo", 31), None, None, None, None, ("gus", 7), ("hal", -3), None,
             ("jo", 28), ("", 28), None, ("张三", 30), (" Pad ", 40)]
     assert [tuple(p) if p is not None else None for p in got] == want
+    staged = parse_persons(one_col(spark, lines).withColumn("i", F.monotonically_increasing_id()), "v")
+    assert [(r.name, r.age) if r.ok else None for r in staged.orderBy("i").collect()] == want
 
 
 def test_tuple_line(spark):
@@ -73,6 +75,9 @@ def test_json_events(spark):
         ("dev-1", 1000), ("dev-2", 2000), ("dev-3", 3000), None, None, None, None, None,
         None, None, None]
     assert got[0].event_time == dt.datetime(1970, 1, 1, 0, 0, 1)
+    staged = parse_json_events(one_col(spark, payloads, "p").withColumn("i", F.monotonically_increasing_id()), "p")
+    assert [(r.name, r.time_ms) if r.valid else None for r in staged.orderBy("i").collect()] == [
+        (e.name, e.time_ms) if e else None for e in got]
 
 
 GOOD = '2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{"level":"INFO","p":1,"q":2,"r":3}'
@@ -91,12 +96,13 @@ def test_log_checks(spark):
         "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"q\":2,",
         "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"q\":2,\"r\":",
     ]
-    got = one_col(spark, lines).select(parse_log_line("v").alias("c")).collect()
-    assert [r.c.reason for r in got] == [None, None, "blank", "arity", "time", "time", "level",
+    got = check_log_lines(one_col(spark, lines).withColumn("i", F.monotonically_increasing_id()), "v")
+    got = got.orderBy("i").collect()
+    assert [r.reason for r in got] == [None, None, "blank", "arity", "time", "time", "level",
                                          None, "arity", "level"]
-    assert got[0].c.event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 325000)
-    assert got[1].c.event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 5000)
-    assert got[1].c.level == "Error" and got[0].c.host == "node-01"
+    assert got[0].event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 325000)
+    assert got[1].event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 5000)
+    assert got[1].level == "Error" and got[0].host == "node-01"
 
 
 def test_first_piece_time_without_comma(spark):
