@@ -105,3 +105,16 @@ def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def union_all(*frames: DataFrame) -> DataFrame:
     """Concatenation by column name; duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def keep_where(df: DataFrame, cond_col: str, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` whose boolean ``cond_col`` is true, projected to ``cols``.
+
+    A plain filter on a column computed by earlier projections is pushed
+    beneath them with every expression inlined, so a costly parse would run
+    once for the filter and again for the output.  Emitting each kept row as
+    a one-element array (null otherwise) and unnesting it keeps the computed
+    columns computed once.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.when(F.col(cond_col), F.array(row))))

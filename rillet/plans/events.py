@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import parse_json_events
-from rillet.operators import windows
+from rillet.operators import relational, windows
 from rillet.session import use_utc, work_path
 from rillet.sources.tables import read_table
 
@@ -34,9 +34,10 @@ def parsed_events(raw: DataFrame) -> DataFrame:
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """``(recv_seq, received_at, name, time_ms, event_time)`` of valid payloads."""
-    return parsed_events(raw.select("recv_seq", "received_at", "payload")).where(
-        F.col("valid")
-    ).select("recv_seq", "received_at", "name", "time_ms", "event_time")
+    parsed = parsed_events(raw.select("recv_seq", "received_at", "payload"))
+    return relational.keep_where(
+        parsed, "valid", ["recv_seq", "received_at", "name", "time_ms", "event_time"]
+    )
 
 
 def json_events_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def json_events_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed.where(~F.col("valid")).select("recv_seq", "payload").write.mode("overwrite").parquet(
         work_path(spark, "json_rejects")
     )
-    return parsed.where(F.col("valid")).select("recv_seq", "name", "event_time")
+    return relational.keep_where(parsed, "valid", ["recv_seq", "name", "event_time"])
 
 
 VALID_EVENTS_SQL = """

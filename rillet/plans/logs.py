@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillet.functions.logs import check_log_lines, first_piece_time, level_of
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
-from rillet.operators import windows
+from rillet.operators import relational, windows
 from rillet.session import use_utc
 from rillet.sources.tables import read_table
 
@@ -33,17 +33,16 @@ def checked_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, event_time, host, level)`` of accepted lines."""
-    return checked_lines(lines.select("line_id", "value")).where(F.col("reason").isNull()).select(
-        "line_id", "event_time", "host", "level"
+    checked = checked_lines(lines.select("line_id", "value")).withColumn(
+        "_ok", F.col("reason").isNull()
     )
+    return relational.keep_where(checked, "_ok", ["line_id", "event_time", "host", "level"])
 
 
 def log_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list: each rejected line with the first check it fails."""
-    checked = checked_lines(_logs(spark, tables_dir))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason"
-    )
+    checked = checked_lines(_logs(spark, tables_dir)).withColumn("_bad", F.col("reason").isNotNull())
+    return relational.keep_where(checked, "_bad", ["line_id", "file_name", "line_no", "reason"])
 
 
 LOG_CHECKS_SQL = r"""

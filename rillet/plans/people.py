@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.records import parse_persons
-from rillet.operators import ordered, routing
+from rillet.operators import ordered, relational, routing
 from rillet.session import use_utc, work_path
 from rillet.sources import sinks
 from rillet.sources.tables import read_table
@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def persons(lines: DataFrame) -> DataFrame:
     """Typed persons ``(line_id, name, age)`` of the lines that parse."""
     parsed = parse_persons(lines.select("line_id", "value"), "value")
-    return parsed.where(F.col("ok")).select("line_id", "name", "age")
+    return relational.keep_where(parsed, "ok", ["line_id", "name", "age"])
 
 
 def person_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def person_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_persons(_lines(spark, tables_dir).select("line_id", "value"), "value")
     rejects = parsed.where(~F.col("ok")).select("line_id", "value")
     rejects.write.mode("overwrite").parquet(work_path(spark, "person_rejects"))
-    return parsed.where(F.col("ok")).select("line_id", "name", "age")
+    return relational.keep_where(parsed, "ok", ["line_id", "name", "age"])
 
 
 PERSONS_SQL = """
