@@ -24,14 +24,14 @@ def test_space_tokens_keep_inner_and_leading_drop_trailing(spark):
 
 
 def test_whitespace_and_nonword_tokens(spark):
-    df = one_col(spark, ["a\t\tb\n", "maßel", "..a..b..", "%%", "hello flink hello"])
+    df = one_col(spark, ["a\t\tb\n", "maßel", "..a..b..", "%%", "hello spark hello"])
     ws = [r.t for r in df.select(tokens("v", "whitespace").alias("t")).collect()]
     nw = [r.t for r in df.select(tokens("v", "nonword").alias("t")).collect()]
     assert ws[0] == ["a", "", "b"]
     assert nw[1] == ["ma", "el"]
     assert nw[2] == ["", "a", "b"]
     assert nw[3] == []
-    assert nw[4] == ["hello", "flink", "hello"]
+    assert nw[4] == ["hello", "spark", "hello"]
 
 
 def test_upper_is_full_unicode(spark):

@@ -1,4 +1,4 @@
-"""Every library job against its reference SQL, and plan-shape checks."""
+"""Every library job against the SQL that states its result, and plan-shape checks."""
 
 from __future__ import annotations
 
