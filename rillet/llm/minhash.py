@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
@@ -84,19 +84,26 @@ def _sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
+def _typical(sets: DataFrame) -> DataFrame:
+    """Size of each set and how many of its shingles no other set has."""
+    single = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    return sets.select("id", F.size("shingles").alias("size")).join(single.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, ["own"])
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, given the shingles only they have."""
+    size, own = (lambda x: F.col(x + "_size")), (lambda x: F.col(x + "_own"))
+    shared = F.least(size(a) - own(a), size(b) - own(b))
+    return 100 * shared >= percent * F.greatest(size(a) + own(b), size(b) + own(a))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    longer, shorter = F.greatest(F.size("x"), F.size("y")), F.least(F.size("x"), F.size("y"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(100 * shorter >= percent * longer)
-        .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
-        .select("a", "b")
-    )
+    similar = 100 * shared >= percent * (F.size("x") + F.size("y") - shared)
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
 def near_duplicates(
@@ -111,34 +118,41 @@ def near_duplicates(
     link with nothing.
 
     Documents with equal sets form a class and only its smallest id goes on.
-    Within an index bucket every class is first compared with the bucket's
-    smallest id, which connects large groups with few comparisons.  After that
-    only pairs of a bucket that are not yet connected are compared.
+    Shingles that a single candidate has bound its similarity to any other, which
+    rules out most candidates and pairs without a comparison.  Within an index
+    bucket every class is first compared with the most typical one, the hub,
+    which connects large groups with few comparisons.  After that only pairs of
+    a bucket that are not yet connected are compared.
     """
     docs = docs.select("doc_id", "text")
     signed = settle(_signatures(docs, shingle, chunks, width), "signatures")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = classes.select(F.col("first").alias("doc_id"))
     entries = signed.join(firsts, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = settle(entries.join(buckets.select("key", "hub"), "key"), "bucket-members")
+    shared = entries.groupBy("key").agg(F.min("id").alias("p"), F.max("id").alias("q")).where("p < q").select("key")
+    members = settle(entries.join(shared, "key"), "bucket-members")
 
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     sets = settle(_sets(docs.join(ids, "doc_id", "left_semi"), shingle), "shingle-sets")
-    to_hubs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    typical = settle(_typical(sets).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")), "typical")
+    members = settle(members.join(typical, "id").select("key", "id", F.col("size").alias("b_size"), F.col("own").alias("b_own")), "bucket-members")
+    hubs = members.groupBy("key").agg(F.min(F.struct((F.col("b_own") / F.col("b_size")).alias("rare"), "id", "b_size", "b_own")).alias("h")).select(
+        "key", F.col("h.id").alias("hub"), F.col("h.b_size").alias("a_size"), F.col("h.b_own").alias("a_own")
+    )
+    to_hubs = members.join(hubs, "key").where("id <> hub").where(_may_link("a", "b", percent)).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
+    )
+    to_hubs = settle(to_hubs.distinct(), "hub-pairs")
     links = settle(_confirmed(to_hubs, sets, percent), "hub-links")
 
     groups = connected_components(links)
-    placed = members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part"))
+    placed = members.join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
     mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
-    placed = settle(placed.join(mixed, "key", "left_semi"), "unconnected-members")
-    other = placed.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    rest = (
-        placed.withColumnRenamed("id", "a").join(other, "key").where("part < part_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(to_hubs, ["a", "b"], "left_anti")
-    )
-    links = links.union(settle(_confirmed(rest, sets, percent), "cross-links"))
+    placed = settle(placed.join(mixed, "key", "left_semi").select("id", "key", "b_size", "b_own", "part"), "unconnected-members")
+    one, other = placed.toDF("id", "key", "a_size", "a_own", "part"), placed.toDF("id_b", "key_b", "b_size", "b_own", "part_b")
+    open_pairs = (F.col("key") == F.col("key_b")) & (F.col("part") < F.col("part_b")) & _may_link("a", "b", percent)
+    rest = one.join(other, open_pairs).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+    links = links.union(settle(_confirmed(rest.join(to_hubs, ["a", "b"], "left_anti"), sets, percent), "cross-links"))
 
     groups = connected_components(links)
     by_class = classes.join(groups, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))

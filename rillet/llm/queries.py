@@ -7,11 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import languages, minhash, mixing, packing, substrings
+from rillet.llm import languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
 from rillet.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -70,3 +78,36 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), byte_pair_ranks())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all vectors with a cosine of 0.9 or more."""
+    return multi_index.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every 20th vector with all others."""
+    return vantage.nearest_by_product(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rule or by its URL's template."""
+    judged = url_templates.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs, labels.where(for_learning(F.col("doc_id"))))
+    scored = toxicity.toxicity_scores(docs, model)
+    return scored.select(
+        "doc_id", (~for_learning(F.col("doc_id"))).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte of a 400-byte string that occurs more than once."""
+    found = suffixes.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -91,6 +91,7 @@ def repeated_windows(docs: DataFrame, window: int, seed: int = 5) -> DataFrame:
 
     entries = placed.where("doc_id = first").select("doc_id", F.explode("seeds").alias("key"))
     shared = entries.groupBy("key").agg(F.min("doc_id").alias("p"), F.max("doc_id").alias("q")).where("p < q").select("key")
+    shared = settle(shared, "shared-keys")
     lists = settle(entries.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared")), "shared-seeds")
 
     found = settle(_windows(docs.join(lists, "doc_id"), window, seed), "windows")

@@ -33,9 +33,9 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_VALUES = _BYTE_VALUES.copy()
-_FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_FOLDED_VALUES = BYTE_VALUES.copy()
+_FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _cached_powers = (powers(_BASE, 1), powers(_INVERSE, 1))
@@ -76,7 +76,7 @@ def word_hashes(texts: list[bytes], fold_case: bool = False) -> tuple[np.ndarray
     Text ``i`` has the hashes ``offsets[i]:offsets[i + 1]``.  ``fold_case``
     treats A-Z as a-z.
     """
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    values = _FOLDED_VALUES if fold_case else BYTE_VALUES
     counts = np.zeros(len(texts) + 1, np.int64)
     found = []
     for block, owners in _blocks(texts):
