@@ -11,15 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds of epoch milliseconds that map to a timestamp (years 1 to 9999).
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
+# A timestamp counts microseconds in 64 bits, which bounds its milliseconds.
+_MAX_MS = (2**63 - 1) // 1000
+
+
+def parse_one_value(text: Column) -> Column:
+    """A text that is exactly one JSON value as VARIANT, else null.
+
+    The parser stops after the first value and ignores what follows.  Inside an
+    array that ends with the text's own hash, any further text either breaks
+    the array or moves the hash from its place.
+    """
+    mark = F.xxhash64(text)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def _integral_millis(v: Column) -> Column:
     """Integral milliseconds of ``$.time`` in a parsed object, else null."""
     kind = F.schema_of_variant(F.try_variant_get(v, "$.time", "variant"))
-    as_decimal = F.try_variant_get(v, "$.time", "decimal(38,6)")
+    as_decimal = F.try_variant_get(v, "$.time", "decimal(38,18)")
     as_text = F.try_variant_get(v, "$.time", "string")
     ms = (
         F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
@@ -29,7 +40,7 @@ def _integral_millis(v: Column) -> Column:
               as_decimal.try_cast("bigint"))
         .when((kind == "STRING") & as_text.rlike("^[0-9]+\\z"), as_text.try_cast("bigint"))
     )
-    return F.when(ms.between(_MIN_MS, _MAX_MS), ms)
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), ms)
 
 
 def parse_json_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -41,7 +52,7 @@ def parse_json_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     is parsed once in its own projection and the fields are read from it, so
     the JSON parse runs once per row.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(payload_col)))
+    parsed = df.withColumn("_v", parse_one_value(F.col(payload_col)))
     v = F.col("_v")
     fields = parsed.withColumn(
         "_ok_shape",
@@ -68,7 +79,7 @@ def parse_json_event(payload: Column | str) -> Column:
     expressions; prefer the staged form on large inputs.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
+    v = parse_one_value(p)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     name_kind = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))
     ms = _integral_millis(v)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.events import parse_one_value
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
 
@@ -58,7 +59,7 @@ def first_piece_time(value: Column | str) -> Column:
 def level_of(pieces: Column) -> Column:
     """String ``level`` of the JSON object in pieces 7 to 10, else null."""
     joined = F.concat_ws(",", F.slice(pieces, 8, 4))
-    v = F.try_parse_json(joined)
+    v = parse_one_value(joined)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     kind = F.schema_of_variant(F.try_variant_get(v, "$.level", "variant"))
     return F.when(is_object & (kind == "STRING"), F.try_variant_get(v, "$.level", "string"))

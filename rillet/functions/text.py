@@ -27,9 +27,15 @@ BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r]*\\z"
 
 
 def split_keep_inner(col: Column | str, pattern: str) -> Column:
-    """Split at ``pattern``; keep leading and inner empty pieces, drop trailing ones."""
+    """Split at ``pattern``; keep leading and inner empty pieces, drop trailing ones.
+
+    ``pattern`` is one character or character class, with ``+`` for runs.  The
+    trailing delimiters are looked for only where a run of them begins, so the
+    time stays proportional to the text's length.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    one = pattern.removesuffix("+")
+    stripped = F.regexp_replace(c, f"(?<!{one}){one}++\\z", "")
     return (
         F.when((c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pattern, -1))

@@ -39,19 +39,14 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def map_batches(
+def map_partitions(
     df: DataFrame,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: str,
 ) -> DataFrame:
-    """Run ``fn`` on each partition as Arrow batches of pandas rows.
+    """Run ``fn`` once on each partition.
 
-    ``fn`` sees whole batches and must treat rows independently so that the
-    result does not depend on how rows are partitioned.
+    ``fn`` gets the partition's rows as an iterator of pandas frames, so it can
+    keep something across the whole partition without holding all of it.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInPandas(run, schema)
+    return df.mapInPandas(fn, schema)

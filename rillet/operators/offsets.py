@@ -8,11 +8,9 @@ records by an equi-join on offset buckets rather than a range join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.relational import small_side
-
 LEDGER_ENTRY_TYPE = (
     "array<struct<partition:int,topic:string,untilOffset:bigint,fromOffset:bigint>>"
 )
@@ -32,6 +30,19 @@ def capture_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def gapless_ranges(records: DataFrame) -> DataFrame:
+    """Half-open ranges of consecutive offsets; every offset in a range was read.
+
+    ``records`` holds each offset once.  Offsets that arrive later and fill a
+    gap are in no earlier range.
+    """
+    order = Window.partitionBy("topic", "partition").orderBy("offset")
+    island = records.select(*RECORD_KEY, (F.col("offset") - F.row_number().over(order)).alias("_island"))
+    return island.groupBy("topic", "partition", "_island").agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
+    ).drop("_island")
+
+
 def ledger_ranges(ledger: DataFrame) -> DataFrame:
     """Explode the ledger into ``(id, topic, partition, from_offset, until_offset)``."""
     entries = ledger.select("id", F.explode(F.from_json("offset", LEDGER_ENTRY_TYPE)).alias("e"))
@@ -118,7 +129,7 @@ def covering_batch(records: DataFrame, ledger: DataFrame) -> DataFrame:
         & (recs["offset"] >= listed["from_offset"])
         & (recs["offset"] < listed["until_offset"])
     )
-    joined = recs.join(small_side(listed), cond, "left")
+    joined = recs.join(listed, cond, "left")
     return joined.select(recs["topic"], recs["partition"], recs["offset"],
                          listed["id"].alias("batch_id"))
 
@@ -129,11 +140,10 @@ def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     Partitions without a start offset contribute nothing (they would start
     at the latest record).  ``starts`` has one row per topic partition.
     """
-    recs = distinct_records(records)
-    s = small_side(starts.select("topic", "partition", "start_offset"))
-    return recs.join(s, ["topic", "partition"], "inner").where(
-        F.col("offset") >= F.col("start_offset")
-    ).drop("start_offset")
+    later = records.join(
+        starts.select("topic", "partition", "start_offset"), ["topic", "partition"], "inner"
+    ).where(F.col("offset") >= F.col("start_offset"))
+    return distinct_records(later.drop("start_offset"))
 
 
 def starting_offsets_json(starts: DataFrame) -> str:

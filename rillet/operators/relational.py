@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import with_position
-from rillet.session import BROADCAST_ROW_LIMIT
-
-
-def small_side(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    The count is a cheap pass over a side that is expected to be small
-    (per-partition tables, parameter sets, restored offsets); above the
-    limit the side is left to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= limit_rows else df
 
 
 def equi_join(

@@ -49,17 +49,15 @@ TEE_AGE = 28
 def person_tee_age_28(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person passes on; persons aged 28 also get a marked side line.
 
-    One pass writes the main output; the side output is then cut from the
-    written main output and written on its own, without re-reading the lines.
+    One pass writes both outputs, each to its own folder ``output=<name>``.
     """
     people = persons(_lines(spark, tables_dir))
     side = F.format_string("%s is %d years old ==============", F.col("name"), F.col("age"))
     teed = routing.tee(people, F.col("age") == TEE_AGE, side)
-    base = work_path(spark, "person_tee")
-    teed.write.mode("overwrite").parquet(f"{base}/main")
-    main = spark.read.parquet(f"{base}/main")
-    main.where(F.col("side").isNotNull()).select("side").write.mode("overwrite").text(f"{base}/side")
-    return main.select("line_id", "name", "age", "side")
+    outputs = F.when(F.col("side").isNotNull(), F.array(F.lit("main"), F.lit("side"))).otherwise(F.array(F.lit("main")))
+    path = work_path(spark, "person_tee")
+    routing.write_routes(teed.withColumn("output", F.explode(outputs)), "output", path)
+    return routing.read_routes(spark, path).where("output = 'main'").select("line_id", "name", "age", "side")
 
 
 PERSONS_VIEW = "persons"
@@ -129,11 +127,13 @@ FROM ({PERSONS_SQL}) GROUP BY name
 def ages_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every age of each name in ascending order, repeats kept.
 
-    Each name's ages form one array, so one name's list must fit in a
-    task's memory; the list is built with partial aggregation.
+    Equal ages are counted before they meet, so a name with very many rows
+    sends one row for each of its ages and the list is expanded at the end.
     """
-    people = persons(_lines(spark, tables_dir))
-    return people.groupBy("name").agg(F.sort_array(F.collect_list("age")).alias("ages"))
+    ages = persons(_lines(spark, tables_dir)).groupBy("name", "age").agg(F.count("*").cast("int").alias("n"))
+    listed = F.sort_array(F.collect_list(F.struct("age", "n")))
+    repeated = F.transform(listed, lambda x: F.array_repeat(x["age"], x["n"]))
+    return ages.groupBy("name").agg(F.flatten(repeated).alias("ages"))
 
 
 AGES_SQL = f"SELECT name, list(age ORDER BY age) AS ages FROM ({PERSONS_SQL}) GROUP BY name"

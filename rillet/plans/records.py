@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import utf8_text
 from rillet.operators import aggregates, offsets
-from rillet.session import use_utc, work_path
+from rillet.session import checkpoint_root, use_utc
 from rillet.sources.tables import read_table
 
 KEY = offsets.RECORD_KEY
@@ -78,15 +78,26 @@ def record_offsets_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-open offset range per topic partition of one batch of records.
 
     The matching ledger row (next id, JSON array of ranges, idle partitions
-    with equal bounds) is appended to the job's ledger folder.
+    with equal bounds) is appended to the ledger that ``saved_ledger`` reads.
     """
-    recs = _records(spark, tables_dir)
-    ranges = offsets.capture_offsets(recs)
-    entry = offsets.ledger_entry(ranges, _ledger(spark, tables_dir))
-    entry.write.mode("append").parquet(work_path(spark, "offset_ledger"))
+    ranges = offsets.capture_offsets(_records(spark, tables_dir))
+    entry = offsets.ledger_entry(ranges, saved_ledger(spark, tables_dir))
+    entry.write.mode("append").parquet(ledger_path(spark))
     return ranges
 
 
+def ledger_path(spark: SparkSession) -> str:
+    """Where captured offset ranges are kept from run to run."""
+    return f"{checkpoint_root(spark)}/rillet/offset_ledger"
+
+
+def saved_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table's ledger rows and those that earlier captures appended."""
+    ledger = _ledger(spark, tables_dir)
+    ledger.limit(0).write.mode("append").parquet(ledger_path(spark))  # makes the folder
+    return ledger.unionByName(spark.read.schema(ledger.schema).parquet(ledger_path(spark)))
+
+
 CAPTURE_SQL = """
 SELECT topic, partition, min("offset") AS from_offset, max("offset") + 1 AS until_offset
 FROM topic_records GROUP BY topic, partition
@@ -159,24 +170,11 @@ FROM (SELECT DISTINCT topic, partition, "offset", key, value FROM topic_records)
 FIRST_RECORDS = 5
 
 
-def first_distinct(df: DataFrame, order: list[str], n: int, probe: int = 4) -> DataFrame:
-    """The first ``n`` distinct rows in ``order`` (rows equal in ``order`` are copies).
-
-    A top-``n * probe`` of the raw rows (a per-task top-k, no shuffle) holds
-    the answer unless more than ``probe`` copies of early rows crowd it; in
-    that case the whole input is de-duplicated first.
-    """
-    cand = df.orderBy(*order).limit(n * probe)
-    distinct_cand = cand.dropDuplicates(order)
-    if distinct_cand.count() >= n or cand.count() < n * probe:
-        return distinct_cand.orderBy(*order).limit(n)
-    return df.dropDuplicates(order).orderBy(*order).limit(n)
-
-
 def first_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five records by topic, partition and offset, value as text."""
     recs = _records(spark, tables_dir).select(*KEY, "value")
-    first = first_distinct(recs, KEY, FIRST_RECORDS)
+    keys = recs.select(*KEY).distinct().orderBy(*KEY).limit(FIRST_RECORDS)
+    first = recs.join(F.broadcast(keys), KEY, "left_semi").dropDuplicates(KEY)
     w = Window.orderBy(*KEY)
     return first.select(
         F.row_number().over(w).cast("int").alias("pos"), *KEY, utf8_text("value").alias("value")

@@ -6,6 +6,8 @@ The SQL constants state the same results for DuckDB over the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,15 +134,15 @@ SELECT tuple_id, f0, f1, f2 FROM route_tuples WHERE ((f2 % 3) + 3) % 3 = 1
 """
 
 
-def _double_batch(batch: pd.DataFrame) -> pd.DataFrame:
-    doubled = batch["f2"].astype("Int64") * 2
-    return pd.DataFrame({"tuple_id": batch["tuple_id"], "doubled": doubled})
+def _double_partition(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in rows:
+        yield pd.DataFrame({"tuple_id": part["tuple_id"], "doubled": part["f2"].astype("Int64") * 2})
 
 
 def tuples_double_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Double ``f2`` a whole partition (Arrow batch) at a time."""
+    """Double ``f2`` with one call for each partition."""
     df = _tuples(spark, tables_dir).select("tuple_id", "f2")
-    return layout.map_batches(df, _double_batch, "tuple_id bigint, doubled bigint")
+    return layout.map_partitions(df, _double_partition, "tuple_id bigint, doubled bigint")
 
 
 DOUBLE_SQL = "SELECT tuple_id, CAST(f2 AS BIGINT) * 2 AS doubled FROM route_tuples"

@@ -7,10 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest number of rows a side may have before it is broadcast; anything
-# above is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC so timestamps mean the same everywhere."""

@@ -47,6 +47,7 @@ class FileStoreWriter(PartitionWriter):
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self._writer = None
+        self._stream = None
         self._fs = None
         self._tmp = None
         self._final = None
@@ -68,7 +69,8 @@ class FileStoreWriter(PartitionWriter):
 
         if self._writer is None:
             self._schema = batch.schema
-            self._writer = pq.ParquetWriter(self._fs.open_output_stream(self._tmp), batch.schema)
+            self._stream = self._fs.open_output_stream(self._tmp)
+            self._writer = pq.ParquetWriter(self._stream, batch.schema)
         self._writer.write_batch(batch)
 
     def process(self, row) -> None:
@@ -78,6 +80,7 @@ class FileStoreWriter(PartitionWriter):
     def close(self, error: BaseException | None) -> None:
         if self._writer is not None:
             self._writer.close()
+            self._stream.close()  # an object store has the file only from here on
             if error is None:
                 self._fs.move(self._tmp, self._final)
             else:

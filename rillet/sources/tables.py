@@ -31,20 +31,17 @@ def stream_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
 ) -> DataFrame:
-    """Streaming scan of one table's files.
+    """Streaming scan of one table, a single file or a folder of part files.
 
-    A file source streams a folder, so the table folder is watched with a
-    glob for the table's file name and the schema taken from a batch read
-    (a file stream needs an explicit schema).
+    A file stream wants a folder or a pattern; the pattern here matches just
+    the table's own name, whichever of the two it is.  Each micro-batch takes
+    at most ``max_files_per_trigger`` files, so a failure repeats a bounded
+    amount of work.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .format("parquet")
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(tables_dir)
+    return reader.load(table_path(tables_dir, name)[:-1] + "[t]")

@@ -3,7 +3,7 @@
 Each micro-batch's word counts and the offset ranges it consumed are
 written together, as one Parquet write, into the batch's own folder of the
 results store.  A batch that Spark replays overwrites the same folder, so
-it never counts twice; records at offsets below what earlier batches
+it never counts twice; records inside the ranges that earlier batches
 committed are redeliveries and are skipped; and a restarted job resumes
 from its checkpoint.  The counts are read back by summing the committed
 batches.
@@ -26,14 +26,12 @@ COMMIT_SCHEMA = (
 )
 
 
-def committed_until(spark: SparkSession, store: str, before_batch: int) -> DataFrame | None:
-    """Highest committed ``until_offset`` per topic partition of earlier batches."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA + ", batch bigint").parquet(store)
-    except Exception:
-        return None
-    ranges = rows.where((F.col("kind") == "range") & (F.col("batch") < before_batch))
-    return ranges.groupBy("topic", "partition").agg(F.max("until_offset").alias("_committed"))
+def committed_ranges(spark: SparkSession, store: str, before_batch: int) -> DataFrame:
+    """Offset ranges that earlier batches committed; every offset in them was seen."""
+    rows = spark.read.schema(COMMIT_SCHEMA + ", batch bigint").parquet(store)
+    return rows.where((F.col("kind") == "range") & (F.col("batch") < before_batch)).select(
+        "topic", "partition", "from_offset", "until_offset"
+    )
 
 
 class OffsetCommitter:
@@ -45,11 +43,13 @@ class OffsetCommitter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recs = offsets.distinct_records(batch.select(*offsets.RECORD_KEY, "value"))
-        done = committed_until(spark, self.store, batch_id)
-        if done is not None:
-            recs = recs.join(done, ["topic", "partition"], "left").where(
-                F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))
-            ).drop("_committed")
+        if batch_id > 0:
+            done = committed_ranges(spark, self.store, batch_id)
+            seen = (
+                (recs["topic"] == done["topic"]) & (recs["partition"] == done["partition"])
+                & recs["offset"].between(done["from_offset"], done["until_offset"] - 1)
+            )
+            recs = recs.join(done, seen, "left_anti")
         recs = recs.persist()
         words = recs.where(F.col("value").isNotNull()).select(
             F.explode(tokens(utf8_text("value"), "space")).alias("word")
@@ -60,7 +60,7 @@ class OffsetCommitter:
             F.lit(None).cast("bigint").alias("from_offset"),
             F.lit(None).cast("bigint").alias("until_offset"),
         )
-        ranges = offsets.capture_offsets(recs).select(
+        ranges = offsets.gapless_ranges(recs).select(
             F.lit("range").alias("kind"), F.lit(None).cast("string").alias("word"),
             F.lit(None).cast("bigint").alias("cnt"), "topic", "partition",
             "from_offset", "until_offset",
