@@ -1,0 +1,226 @@
+"""Each operator against a plain version of itself on made-up rows."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from rillet.llm import languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
+from rillet.llm.components import connected_components
+from rillet.llm.queries import URL_RULES, byte_pair_ranks, word_count
+from rillet.llm.storage import settle
+
+
+def smallest_reachable(ids, links):
+    found = {i: i for i in ids}
+    for _ in ids:
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
+def test_components_of_a_chain_and_a_star(spark):
+    links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 80)] + [(90, 90)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long"))
+    want = smallest_reachable([i for i in (*range(21), *range(50, 80))], links[:-1])
+    assert {r.id: r.component_id for r in got.collect()} == want
+
+
+def test_near_duplicates(docs, texts):
+    sets = {}
+    for i, text in texts.items():
+        words = [bytes(w).lower() for w in (text or "").encode().split()]
+        sets[i] = {tuple(words[j : j + 3]) for j in range(max(1, len(words) - 2))} if words else set()
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = smallest_reachable(sets, links)
+    got = {r.doc_id: r for r in minhash.near_duplicates(docs, 85, 3).collect()}
+    assert {i: r.component_id for i, r in got.items()} == want
+    assert all(r.n_shingles == len(sets[i]) and r.kept == (r.component_id == i) for i, r in got.items())
+    assert len(links) > 20
+
+
+def test_repeated_passages(docs, texts):
+    words = {i: (t or "").split() for i, t in texts.items()}
+    first = {}
+    for i in sorted(words):
+        for j in range(len(words[i]) - 12):
+            first.setdefault(tuple(words[i][j : j + 13]), i)
+    got = {r.doc_id: r for r in substrings.remove_repeated_passages(docs, 13).collect()}
+    for i, own in words.items():
+        gone = {k for j in range(len(own) - 12) if first[tuple(own[j : j + 13])] < i for k in range(j, j + 13)}
+        assert got[i].passages.kept == " ".join(w for k, w in enumerate(own) if k not in gone)
+        assert (got[i].passages.n_words, got[i].passages.n_removed) == (len(own), len(gone))
+        assert got[i].text == texts[i] and got[i].component_id == "x"
+
+
+def test_repeated_strings(docs, texts):
+    data = {i: (t or "").encode() for i, t in texts.items() if i != 41}
+    seen = Counter(t[p : p + 400] for t in data.values() for p in range(len(t) - 399))
+    got = {r.doc_id: r for r in suffixes.remove_repeated_strings(docs, 400).collect()}
+    for i, text in data.items():
+        gone = bytearray(len(text))
+        for p in range(len(text) - 399):
+            if seen[text[p : p + 400]] > 1:
+                gone[p : p + 400] = b"\1" * 400
+        assert bytes(got[i].kept) == bytes(c for c, g in zip(text, gone) if not g)
+        assert (got[i].n_removed, got[i].n_spans) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
+    assert got[41].n_removed == 300_000
+
+
+def test_packing_restores_every_document(docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in packing.pack(docs, byte_pair_ranks(), length=256, open_windows=4).collect():
+        pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for i, text in texts.items():
+        ids = [x for _, part in sorted(pieces[i]) for x in part]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    for parts in sequences.values():
+        assert [o for o, _ in sorted(parts)] == [sum(n for _, n in sorted(parts)[:k]) for k in range(len(parts))]
+    lengths = [sum(n for _, n in parts) for parts in sequences.values()]
+    assert max(lengths) <= 256 and sum(n < 256 for n in lengths) <= 1
+
+
+def test_mixing_meets_the_targets(spark):
+    rows = [(i, 1 + i * 37 % 90, [None if i % 4 == 0 else "abc"[i % 4 - 1]]) for i in range(3000)] + [(9999, 0, ["empty"])]
+    sized = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
+    taken, sizes = Counter(), Counter()
+    for r in mixing.mix_sources(sized).collect():
+        assert 0 <= r.copies <= 3
+        taken[r.sources[0]] += r.size * r.copies
+        sizes[r.sources[0]] += r.size
+    for source, target in mixing.source_targets(sizes, (5, 2, 1), 3).items():
+        assert abs(taken[source] - target) <= 90
+
+
+def test_flow_uses_overlaps_before_repeating():
+    groups = {("a",): 10, ("a", "b"): 30, ("b",): 10}
+    assert mixing.route_words(groups, {"a": 10, "b": 40}, 3) == {("a",): 10, ("a", "b"): 30, ("b",): 10}
+    assert mixing.source_targets({"a": 100, None: 1, "b": 1}, (5, 2, 1), 3) == {"a": 96.0, "b": 3, None: 3}
+
+
+def test_languages_of_mixed_and_odd_texts(spark):
+    rng = np.random.default_rng(1)
+    words = {"aa": ["aba", "bab", "abba", "baab"], "zz": ["zyx", "xyz", "yzzy", "zxyx"]}
+    rows = [(i, " ".join(rng.choice(words[k], 60)), k) for i in range(40) for k in words]
+    model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    mixed = "aba bab abba baab " * 30 + "zyx xyz " * 20
+    cases = spark.createDataFrame([(0, mixed), (1, None), (2, "12 ?!"), (3, ""), (4, "XYZ zyx")], "id int, text string")
+    got = {r.id: r.s for r in cases.select("id", languages.language_shares(F.col("text"), model).alias("s")).collect()}
+    assert [s.lang for s in got[0]] == ["aa", "zz"] and abs(got[0][0].share - 0.75) < 0.05
+    assert got[1] == got[2] == got[3] == [] and got[4][0].lang == "zz"
+
+
+def test_toxicity_on_held_out_texts(spark):
+    """Made-up insults stand for toxic language."""
+    rng = np.random.default_rng(2)
+    plain = ["word" + str(i) for i in range(400)]
+    rows = []
+    for i in range(1500):
+        text = rng.choice(plain, 80).tolist()
+        if i % 5 == 0:
+            text[10:12], text[40] = ["you", "grumblefoot"], "snotwagon"
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 1000").select("doc_id", "label"))
+    odd = spark.createDataFrame([(5001, None), (5002, "")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs.select("doc_id", "text").where("doc_id >= 1000").union(odd), model).collect()}
+    assert all((s >= 0.3) == (i % 5 == 0) for i, s in scores.items() if i < 5000)
+    assert 0 <= scores[5001] == scores[5002] < 0.3
+    alone = toxicity.fit(docs.select("doc_id", "text"), docs.where("label = 0").select("doc_id", "label"))
+    assert alone.share == 0 and alone.trees is None
+
+
+def test_url_rules_and_templates(spark):
+    urls = {
+        "http://A.com/x?q=1": ("a.com", "/x", "com/", "allow"),
+        "https://example.com/en/1": ("example.com", "/en/1", "example.com/en/", "block"),
+        "https://sub.www.example.com/en/": ("sub.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://b.net/fr/7#top": ("b.net", "/fr/7", "net/fr/", "block"),
+        "http://notnet/fr/7": ("notnet", "/fr/7", None, None),
+        "no scheme": ("", "", None, None),
+        None: ("", "", None, None),
+    }
+    rows = list(enumerate(urls)) + [(100 + i, f"http://b.net/{('fr', 'de')[i % 2]}/{i}") for i in range(40)] + [(200, "http://c.org/fr/5")]
+    pages = spark.createDataFrame([(i, u, "h") for i, u in rows], "page_id long, url string, host string")
+    got = {r.page_id: r for r in url_templates.judge_urls(pages, URL_RULES).collect()}
+    assert len(got) == len(rows)
+    for i, (host, path, rule, verdict) in enumerate(urls.values()):
+        assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
+        assert verdict in (None, got[i].verdict)
+    assert got[200].rule is None and got[200].verdict == "block" and got[200].template == "/fr/*"
+
+
+@pytest.fixture(scope="module")
+def vectors(spark):
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((300, 16))
+    rows = base.tolist() + (base[:60] * 2 + 0.3 * rng.standard_normal((60, 16))).tolist() + base[:20].tolist()
+    rows += [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15]
+    return rows, spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+
+
+def test_nearest_by_product_is_exact(vectors):
+    rows, frame = vectors
+    matrix = np.array(rows[:-5])
+    found = defaultdict(list)
+    for r in vantage.nearest_by_product(frame, F.col("vec_id") % 20 == 0, 7, shard=100).collect():
+        found[r.query_id].append((r["rank"], r.vec_id, r.score))
+    assert sorted(found) == list(range(0, 380, 20))
+    for query, got in found.items():
+        scores = (matrix * matrix[query]).sum(axis=1)
+        want = [i for i in np.lexsort((np.arange(380), -scores)) if i != query][:7]
+        assert [(n + 1, i) for n, i in enumerate(want)] == [x[:2] for x in sorted(got)]
+
+
+def test_near_duplicate_vectors(vectors):
+    rows, frame = vectors
+    unit = np.array(rows[:-5])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    want = smallest_reachable(range(len(rows)), np.argwhere(near).tolist())
+    got = {r.vec_id: r for r in multi_index.near_duplicate_vectors(frame, 0.9, recall=1.0, cell=32).collect()}
+    assert {i: r.component_id for i, r in got.items()} == want
+    assert [got[i].n_links for i in range(380)] == near.sum(axis=1).tolist()
+    assert all(got[i].n_links == 0 for i in range(380, 385))
+
+
+def test_empty_tables(spark, docs, vectors):
+    none, no_vectors = docs.limit(0), vectors[1].limit(0)
+    sized = none.select("doc_id", word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
+    model = languages.fit(none)
+    results = [
+        minhash.near_duplicates(none),
+        substrings.remove_repeated_passages(none),
+        suffixes.remove_repeated_strings(none),
+        packing.pack(none, byte_pair_ranks()),
+        mixing.mix_sources(sized),
+        none.select(languages.language_shares(F.col("text"), model)),
+        toxicity.toxicity_scores(none, toxicity.fit(none, none.select("doc_id", F.col("n_chars").alias("label")))),
+        url_templates.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), URL_RULES),
+        vantage.nearest_by_product(no_vectors, F.col("vec_id") % 20 == 0),
+        multi_index.near_duplicate_vectors(no_vectors),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pipeline_on_odd_documents(spark, docs):
+    import corpus_pipeline
+
+    stages = corpus_pipeline.STAGES
+    kept = docs.drop("component_id", "key")
+    for _, stage in stages[:-1]:
+        columns = kept.columns
+        kept = settle(stage(spark, kept, ""), "stage")
+        assert kept.columns == columns and kept.count() > 0
+    assert stages[-1][1](spark, kept, "").count() >= kept.count()
