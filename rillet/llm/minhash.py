@@ -24,6 +24,9 @@ from rillet.llm.components import connected_components
 from rillet.llm.storage import settle
 from rillet.llm.words import grams, list_column, mix, powers, text_slices, utf8_texts, word_hashes
 
+# 64-bit words of a set's parity sketch.
+SKETCH = 16
+
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
@@ -74,27 +77,42 @@ def _signatures(docs: DataFrame, shingle: int, chunks: int, width: int) -> DataF
     return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of the hash buckets holds an odd number of shingles, as bits.
+
+    Each shingle that only one of two sets has flips one bit, so the sketches
+    of two sets differ in no more bits than the sets differ in shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(utf8_texts(batch["text"]), shingle)
             offsets = np.cumsum([0] + [len(x) for x in sets])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], list_column(np.concatenate(sets), offsets)], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], list_column(np.concatenate(sets), offsets), pa.array([parity_sketch(x) for x in sets])],
+                ["id", "shingles", "sketch"],
+            )
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>, sketch array<long>")
 
 
 def _typical(sets: DataFrame) -> DataFrame:
     """Size of each set and how many of its shingles no other set has."""
     single = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    return sets.select("id", F.size("shingles").alias("size")).join(single.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, ["own"])
+    return sets.select("id", F.size("shingles").alias("size"), "sketch").join(single.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, ["own"])
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, given the shingles only they have."""
-    size, own = (lambda x: F.col(x + "_size")), (lambda x: F.col(x + "_own"))
-    shared = F.least(size(a) - own(a), size(b) - own(b))
-    return 100 * shared >= percent * F.greatest(size(a) + own(b), size(b) + own(a))
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar enough, given their sketches.
+
+    Sets of Jaccard similarity s differ in (1 - s) / (1 + s) of their sizes' sum.
+    """
+    differing = sum(F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,8 +136,8 @@ def near_duplicates(
     link with nothing.
 
     Documents with equal sets form a class and only its smallest id goes on.
-    Shingles that a single candidate has bound its similarity to any other, which
-    rules out most candidates and pairs without a comparison.  Within an index
+    Candidates with too many shingles that no other has drop out, and sketches of
+    the sets rule out most pairs without a comparison.  Within an index
     bucket every class is first compared with the most typical one, the hub,
     which connects large groups with few comparisons.  After that only pairs of
     a bucket that are not yet connected are compared.
@@ -135,11 +153,11 @@ def near_duplicates(
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     sets = settle(_sets(docs.join(ids, "doc_id", "left_semi"), shingle), "shingle-sets")
     typical = settle(_typical(sets).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")), "typical")
-    members = settle(members.join(typical, "id").select("key", "id", F.col("size").alias("b_size"), F.col("own").alias("b_own")), "bucket-members")
-    hubs = members.groupBy("key").agg(F.min(F.struct((F.col("b_own") / F.col("b_size")).alias("rare"), "id", "b_size", "b_own")).alias("h")).select(
-        "key", F.col("h.id").alias("hub"), F.col("h.b_size").alias("a_size"), F.col("h.b_own").alias("a_own")
+    members = settle(members.join(typical, "id").select("key", "id", F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"), (F.col("own") / F.col("size")).alias("rare")), "bucket-members")
+    hubs = members.groupBy("key").agg(F.min(F.struct("rare", "id", "b_size", "b_sketch")).alias("h")).select(
+        "key", F.col("h.id").alias("hub"), F.col("h.b_size").alias("a_size"), F.col("h.b_sketch").alias("a_sketch")
     )
-    to_hubs = members.join(hubs, "key").where("id <> hub").where(_may_link("a", "b", percent)).select(
+    to_hubs = members.join(hubs, "key").where("id <> hub").where(_may_link(percent)).select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
     )
     to_hubs = settle(to_hubs.distinct(), "hub-pairs")
@@ -148,9 +166,9 @@ def near_duplicates(
     groups = connected_components(links)
     placed = members.join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
     mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
-    placed = settle(placed.join(mixed, "key", "left_semi").select("id", "key", "b_size", "b_own", "part"), "unconnected-members")
-    one, other = placed.toDF("id", "key", "a_size", "a_own", "part"), placed.toDF("id_b", "key_b", "b_size", "b_own", "part_b")
-    open_pairs = (F.col("key") == F.col("key_b")) & (F.col("part") < F.col("part_b")) & _may_link("a", "b", percent)
+    placed = settle(placed.join(mixed, "key", "left_semi").select("id", "key", "b_size", "b_sketch", "part"), "unconnected-members")
+    one, other = placed.toDF("id", "key", "a_size", "a_sketch", "part"), placed.toDF("id_b", "key_b", "b_size", "b_sketch", "part_b")
+    open_pairs = (F.col("key") == F.col("key_b")) & (F.col("part") < F.col("part_b")) & _may_link(percent)
     rest = one.join(other, open_pairs).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
     links = links.union(settle(_confirmed(rest.join(to_hubs, ["a", "b"], "left_anti"), sets, percent), "cross-links"))
 
