@@ -88,13 +88,32 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job", [c[0] for c in CASES] + [
-    events.event_delay_quantiles, records.records_resume_from_ledger, text.text_and_record_lines_union,
-    people.person_tee_age_28, tuples.sample_tuples_half, catalog.table_schema_listing,
-    catalog.custom_source_rows, records.record_word_counts_with_offsets,
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd, job, sql):
+    assert_same(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job", [
+    records.records_resume_from_ledger, text.text_and_record_lines_union, people.person_tee_age_28,
+    tuples.sample_tuples_half, catalog.table_schema_listing, catalog.custom_source_rows,
+    records.record_word_counts_with_offsets,
 ], ids=lambda f: f.__name__)
-def test_job_runs_on_odd_tables(spark, odd, job):
-    assert job(spark, odd).count() >= 0
+def test_job_returns_rows_on_odd_tables(spark, odd, job):
+    assert job(spark, odd).count() > 0
+
+
+def test_delay_quantiles_have_the_right_ranks(spark, sf001):
+    delays = {}
+    valid = events.valid_events(spark.read.parquet(f"{sf001}/json_events.parquet"))
+    for r in valid.selectExpr("name", "unix_millis(received_at) - time_ms AS delay").collect():
+        delays.setdefault(r.name, []).append(r.delay)
+    got = {r.name: r for r in events.event_delay_quantiles(spark, sf001).collect()}
+    assert set(got) == set(delays)
+    for name, own in delays.items():
+        assert got[name].cnt == len(own)
+        for share, value in ((0.5, got[name].p50_ms), (0.99, got[name].p99_ms)):
+            below, upto = sum(x < value for x in own), sum(x <= value for x in own)
+            assert below - 1 <= share * len(own) + 0.01 * len(own) and upto + 1 >= share * len(own) - 0.01 * len(own)
 
 
 def plan_text(df) -> str:
