@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.layout import bucket_of
+from rillet.operators.ordered import even_cuts, with_bucket
 
 
 def seeded_sum(df: DataFrame, col: str, seed: int, buckets: int) -> DataFrame:
@@ -78,16 +79,12 @@ def running_sum_by_key(
 ) -> DataFrame:
     """Per-key running sum of ``value`` in ``seq_col`` order (inclusive).
 
-    A key's rows are cut into equal-width ``seq`` buckets, so a hot key is
+    The rows are cut into ``seq`` buckets of about equal size, so a hot key is
     spread over many tasks: sums inside a ``(key, bucket)`` are a
     partitioned window, and the totals of earlier buckets of the same key
     come from a per-``(key, bucket)`` table joined back.
     """
-    lo, hi = df.agg(F.min(seq_col), F.max(seq_col)).first()
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    width = (hi - lo) // buckets + 1
-    b = df.withColumn("_b", F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)))
+    b = with_bucket(df, seq_col, even_cuts(df, seq_col, buckets), "_b")
     inside = Window.partitionBy(key, "_b").orderBy(seq_col).rowsBetween(
         Window.unboundedPreceding, 0
     )

@@ -102,36 +102,23 @@ def covering_batch(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each distinct record, the ledger batch id whose range covers it, or null.
 
     Ranges of one topic partition do not overlap.  Offsets are cut into
-    buckets of about one range's length; each range is listed under the
-    buckets it touches, so the match is an equi-join on
-    ``(topic, partition, bucket)`` plus the range test, never a scan of all
-    ranges of a partition.
+    buckets whose width, a power of 16, suits the length of a range, so each
+    range touches at most 17 of them however long it is.  A record looks in its
+    bucket of each width that occurs: an equi-join on ``(topic, partition,
+    width, bucket)`` plus the range test.
     """
-    ranges = ledger_ranges(ledger).where(F.col("until_offset") > F.col("from_offset"))
-    avg_len = ranges.agg(F.avg(F.col("until_offset") - F.col("from_offset"))).first()[0]
-    width = max(1, int(avg_len or 1))
-    listed = ranges.select(
-        "id", "topic", "partition", "from_offset", "until_offset",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("from_offset") / width),
-                F.floor((F.col("until_offset") - 1) / width),
-            )
-        ).alias("_bucket"),
-    )
-    recs = distinct_records(records).select(*RECORD_KEY).withColumn(
-        "_bucket", F.floor(F.col("offset") / width)
+    length = F.col("until_offset") - F.col("from_offset")
+    ranges = ledger_ranges(ledger).where(length > 0).withColumn("_bits", 4 * F.floor(F.log2(length) / 4).cast("int"))
+    listed = ranges.withColumn(
+        "_bucket", F.explode(F.expr("sequence(shiftright(from_offset, _bits), shiftright(until_offset - 1, _bits))"))
     )
-    cond = (
-        (recs["topic"] == listed["topic"])
-        & (recs["partition"] == listed["partition"])
-        & (recs["_bucket"] == listed["_bucket"])
-        & (recs["offset"] >= listed["from_offset"])
-        & (recs["offset"] < listed["until_offset"])
+    widths = [r["_bits"] for r in ranges.select("_bits").distinct().collect()] or [0]
+    recs = records.select(*RECORD_KEY, F.explode(F.array(*map(F.lit, widths))).alias("_bits")).withColumn(
+        "_bucket", F.expr("shiftright(offset, _bits)")
     )
-    joined = recs.join(listed, cond, "left")
-    return joined.select(recs["topic"], recs["partition"], recs["offset"],
-                         listed["id"].alias("batch_id"))
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
+    found = recs.join(listed, ["topic", "partition", "_bits", "_bucket"], "left")
+    return found.groupBy(*RECORD_KEY).agg(F.max(F.when(inside, F.col("id"))).alias("batch_id"))
 
 
 def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
@@ -146,15 +133,17 @@ def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     return distinct_records(later.drop("start_offset"))
 
 
-def starting_offsets_json(starts: DataFrame) -> str:
+def starting_offsets_json(starts: DataFrame, topics: dict[str, int]) -> str:
     """Render start offsets as a Kafka source ``startingOffsets`` option.
 
-    The result is ``{"topic": {"partition": offset, ...}, ...}``; it is
-    collected to the driver, one entry per topic partition.
+    ``topics`` gives the number of partitions of each subscribed topic.  The
+    result is ``{"topic": {"partition": offset, ...}, ...}`` and names every
+    partition, as the source demands; one without a start offset has -1, the
+    latest.  It is built on the driver, one entry per topic partition.
     """
     import json
 
-    out: dict[str, dict[str, int]] = {}
-    for r in starts.select("topic", "partition", "start_offset").collect():
-        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
-    return json.dumps(out, sort_keys=True)
+    out = {topic: {str(p): -1 for p in range(count)} for topic, count in topics.items()}
+    for r in starts.where(F.col("topic").isin(list(topics))).collect():
+        out[r["topic"]][str(r["partition"])] = int(r["start_offset"])
+    return json.dumps(out)

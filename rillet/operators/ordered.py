@@ -9,6 +9,7 @@ bucket count, not by the data.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,31 +51,43 @@ def with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos"
     return out.withColumn(pos_col, pos).drop("_part", "_row", "_first", "_before")
 
 
+def even_cuts(df: DataFrame, col: str, buckets: int) -> list[float]:
+    """Values of a number column that cut its rows into about equal buckets."""
+    shares = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.approxQuantile(col, shares, 1 / (4 * buckets))))
+
+
+def with_bucket(df: DataFrame, col: str, cuts: list[float], bucket_col: str) -> DataFrame:
+    """Add the number of the interval between ``cuts`` that holds ``col``.
+
+    Buckets follow the order of ``col``.  Nulls have a bucket of their own.
+    """
+    if not cuts:
+        return df.withColumn(bucket_col, F.lit(0.0))
+    splits = [float("-inf"), *cuts, float("inf")]
+    return Bucketizer(splits=splits, inputCol=col, outputCol=bucket_col, handleInvalid="keep").transform(df)
+
+
 def exclusive_running_max(
     df: DataFrame,
     order_col: str,
     value_col: str,
     out_col: str,
     buckets: int | None = None,
-    bounds: tuple[int, int] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` is a unique integer sequence.  Rows are placed in
-    equal-width buckets of the sequence; the running maximum inside a bucket
-    is a partitioned window, and the maximum of all earlier buckets comes
-    from a per-bucket table (``buckets`` rows) that is broadcast back.
-    Null when no earlier row exists.  ``bounds`` may give any ``(lo, hi)``
-    enclosing the sequence (say, from the raw table's column) to spare a
-    pass over ``df``.
+    ``order_col`` is a unique integer sequence.  Its rows are cut into buckets
+    of about equal size; the running maximum inside a bucket is a partitioned
+    window, and the maximum of all earlier buckets comes from a per-bucket
+    table (``buckets`` rows) that is broadcast back.  Null when no earlier row
+    exists.  ``cuts`` may come from ``even_cuts`` of the raw table's column to
+    spare a pass over ``df``.
     """
-    spark = df.sparkSession
-    lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    n = buckets or order_buckets(spark)
-    width = (hi - lo) // n + 1
-    bucketed = df.withColumn("_b", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
+    if cuts is None:
+        cuts = even_cuts(df, order_col, buckets or order_buckets(df.sparkSession))
+    bucketed = with_bucket(df, order_col, cuts, "_b")
     inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(_BEFORE, -1)
     within = bucketed.withColumn("_m_in", F.max(value_col).over(inside))
     per_bucket = within.groupBy("_b").agg(F.max(value_col).alias("_bm"))

@@ -98,7 +98,7 @@ def mark_late(
     time_col: str,
     size_seconds: int,
     delay_seconds: int,
-    bounds: tuple[int, int] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Flag rows whose window closed before they arrived (per-row watermark).
 
@@ -106,9 +106,9 @@ def mark_late(
     among earlier rows; a row is late when the end of its ``size_seconds``
     window is at or before ``progress`` minus ``delay_seconds``.  The first
     row is never late.  Adds ``window_start``, ``window_end``, ``progress``
-    and ``late``.  ``bounds`` is passed on to the running maximum.
+    and ``late``.  ``cuts`` is passed on to the running maximum.
     """
-    with_progress = exclusive_running_max(df, seq_col, time_col, "progress", bounds=bounds)
+    with_progress = exclusive_running_max(df, seq_col, time_col, "progress", cuts=cuts)
     start = floor_time(time_col, size_seconds)
     end = start + F.make_dt_interval(secs=F.lit(size_seconds))
     late = F.coalesce(

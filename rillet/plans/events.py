@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import parse_json_events
-from rillet.operators import relational, windows
-from rillet.session import use_utc, work_path
-from rillet.sources.tables import read_table
+from rillet.operators import ordered, relational, windows
+from rillet.session import order_buckets, use_utc, work_path
+from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.quarantine import ingest_checked
 
 WINDOW_SECONDS = 5
 DELAY_SECONDS = 5
@@ -77,14 +78,32 @@ JSON_PARSE_SQL = f"SELECT recv_seq, name, event_time FROM ({VALID_EVENTS_SQL})"
 def lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events with their window, ``progress`` and ``late`` flag."""
     raw = _events(spark, tables_dir)
-    bounds = raw.agg(F.min("recv_seq"), F.max("recv_seq")).first()
+    cuts = ordered.even_cuts(raw, "recv_seq", order_buckets(spark))
     return windows.mark_late(valid_events(raw), "recv_seq", "event_time",
-                             WINDOW_SECONDS, DELAY_SECONDS, bounds=tuple(bounds))
+                             WINDOW_SECONDS, DELAY_SECONDS, cuts=cuts)
 
 
-def json_event_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events counted per name and 5-second event-time window, late rows dropped."""
-    marked = lateness(spark, tables_dir)
+def check_arrivals(raw: DataFrame) -> DataFrame:
+    """Parsed payloads; invalid ones keep their text."""
+    return parsed_events(raw.select("recv_seq", "payload")).select(
+        "recv_seq", "name", "event_time",
+        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
+        F.col("valid").alias("accepted"),
+    )
+
+
+def json_event_window_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Events counted per name and 5-second event-time window, late rows dropped.
+
+    A stream takes in the payloads that are new since the last run with the
+    same ``folder`` (a new one by default) and sets invalid ones aside there.
+    """
+    use_utc(spark)
+    events = ingest_checked(
+        lambda: stream_table(spark, tables_dir, "json_events"), check_arrivals, folder or work_path(spark, "json_events")
+    )
+    valid = events.where("outcome = 'accepted'").select("recv_seq", "name", "event_time")
+    marked = windows.mark_late(valid, "recv_seq", "event_time", WINDOW_SECONDS, DELAY_SECONDS)
     return marked.where(~F.col("late")).groupBy("name", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt")
     )

@@ -14,8 +14,9 @@ from rillet.functions.logs import check_log_lines, first_piece_time, level_of
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
 from rillet.operators import relational, windows
-from rillet.session import use_utc
-from rillet.sources.tables import read_table
+from rillet.session import use_utc, work_path
+from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.quarantine import ingest_checked
 
 WINDOW_SECONDS = 5
 DELAY_SECONDS = 5
@@ -112,12 +113,30 @@ def log_level_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 LEVEL_EXTRACT_SQL = f"SELECT line_id, level FROM ({LOG_CHECKS_SQL}) WHERE len(pc) = 11"
 
 
-def log_level_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted lines per level and 5-second event-time window, late lines dropped."""
-    raw = _logs(spark, tables_dir)
-    bounds = raw.agg(F.min("line_id"), F.max("line_id")).first()
-    marked = windows.mark_late(accepted_lines(raw), "line_id", "event_time",
-                               WINDOW_SECONDS, DELAY_SECONDS, bounds=tuple(bounds))
+def check_arrivals(lines: DataFrame) -> DataFrame:
+    """Lines that are not blank, checked; rejected ones keep their text."""
+    checked = checked_lines(lines.where(~is_blank("value")))
+    return checked.select(
+        "line_id", "file_name", "line_no", "event_time", "level", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.col("reason").isNull().alias("accepted"),
+    )
+
+
+def log_level_window_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Accepted lines per level and 5-second event-time window, late lines dropped.
+
+    A stream takes in the log files that are new since the last run with the
+    same ``folder`` (a new one by default), restarts after failures and keeps
+    malformed lines there, in quarantine.  Whether a line is late follows from
+    all lines before it, in whichever micro-batch they came.
+    """
+    use_utc(spark)
+    lines = ingest_checked(
+        lambda: stream_table(spark, tables_dir, "log_lines"), check_arrivals, folder or work_path(spark, "log_levels")
+    )
+    accepted = lines.where("outcome = 'accepted'").select("line_id", "event_time", "level")
+    marked = windows.mark_late(accepted, "line_id", "event_time", WINDOW_SECONDS, DELAY_SECONDS)
     return marked.where(~F.col("late")).groupBy("level", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt")
     )

@@ -14,32 +14,32 @@ from rillet.functions.text import utf8_text
 from rillet.operators.offsets import restore_offsets, starting_offsets_json
 
 
-def resume_options(ledger: DataFrame) -> dict[str, str]:
+def resume_options(ledger: DataFrame, topics: dict[str, int]) -> dict[str, str]:
     """``startingOffsets`` for the Kafka source from the newest ledger entries.
 
     Partitions the ledger never listed start at the latest offset.
     """
-    starts = restore_offsets(ledger)
-    if starts.limit(1).count() == 0:
-        return {"startingOffsets": "latest"}
-    return {"startingOffsets": starting_offsets_json(starts)}
+    return {"startingOffsets": starting_offsets_json(restore_offsets(ledger), topics)}
 
 
 def subscribe(
     spark: SparkSession,
     bootstrap_servers: str,
-    topics: list[str],
+    topics: dict[str, int],
     ledger: DataFrame | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream ``topics`` with key and value decoded as UTF-8 text."""
+    """Stream ``topics`` with key and value decoded as UTF-8 text.
+
+    ``topics`` maps each topic to its number of partitions.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("failOnDataLoss", "true")
     )
-    options = resume_options(ledger) if ledger is not None else {"startingOffsets": "latest"}
+    options = resume_options(ledger, topics) if ledger is not None else {"startingOffsets": "latest"}
     for k, v in options.items():
         reader = reader.option(k, v)
     if max_offsets_per_trigger:
