@@ -65,20 +65,16 @@ def mirror(log: DataFrame, key: str, seq_col: str, values: list[str]) -> DataFra
     return newest.where(F.col("kind") != DELETE).select(key, *values)
 
 
-def merge_mirror_state(state: DataFrame, log: DataFrame, key: str, seq_col: str,
-                       values: list[str]) -> DataFrame:
-    """Fold one batch of changelog rows into a mirror state with tombstones.
+def merge_newest(target: DataFrame | None, log: DataFrame, key: str, seq_col: str,
+                 values: list[str]) -> DataFrame:
+    """Merge changelog rows into a stored mirror, which keeps deletes as tombstones.
 
-    ``state`` has ``(key, seq, kind, values...)``.  The newer of the stored
-    row and the batch's newest change wins per key, so applying the same
-    batch twice changes nothing.
+    ``target`` is an earlier result, or None at first.  The newest change per
+    key wins wherever it comes from, so merging the same rows twice or out of
+    order gives the same mirror.
     """
-    batch = latest_per_key(log, key, seq_col, values)
-    both = state.unionByName(batch)
-    newest = F.max_by(F.struct(F.col("kind"), *[F.col(v) for v in values]), F.col(seq_col))
-    return both.groupBy(key).agg(F.max(seq_col).alias(seq_col), newest.alias("_n")).select(
-        key, seq_col, "_n.*"
-    )
+    rows = log.select(key, seq_col, "kind", *values)
+    return latest_per_key(rows if target is None else target.unionByName(rows), key, seq_col, values)
 
 
 def apply_mutations(
@@ -117,3 +113,24 @@ def apply_mutations(
         F.col("_upd").isNotNull() & (F.col("_upd") > F.col(seq_col)), F.col("_upd_value")
     ).otherwise(F.col(value))
     return joined.where(alive).select(key, rewritten.alias(value), seq_col)
+
+
+def merge_mutations(target: DataFrame | None, log: DataFrame, key: str, seq_col: str, value: str) -> DataFrame:
+    """Merge changelog rows into a stored append-only target.
+
+    ``target`` is an earlier result, or None at first.  Rows of kind insert are
+    the target's rows.  Each key's last update and last delete stay beside them
+    as marks, so a change that arrives late or again has the effect it should.
+    """
+    columns = [key, value, seq_col, "kind"]
+    rows = log.select(columns)
+    if target is not None:
+        rows = target.select(columns).unionByName(rows)
+    rows = rows.dropDuplicates([seq_col, "kind"])
+    live = apply_mutations(None, rows, key, seq_col, value).withColumn("kind", F.lit(INSERT))
+    marks = (
+        rows.where(F.col("kind").isin(UPDATE_AFTER, DELETE))
+        .groupBy(key, "kind")
+        .agg(F.max_by(value, seq_col).alias(value), F.max(seq_col).alias(seq_col))
+    )
+    return live.select(columns).unionByName(marks.select(columns))

@@ -1,15 +1,16 @@
 """Streaming replication of captured row changes into keyed targets.
 
-Both targets are merge-on-read tables: each micro-batch writes its own
-folder of change rows (overwritten if Spark replays the batch), and reading
-the target merges all folders set-based, ordered by ``change_seq``.  A
-change delivered twice, in one batch or in two, counts once because rows
-are keyed by ``change_seq`` and kind.  A periodic compaction would rewrite
-the folders as one snapshot; the merge gives the same answer either way.
+Each micro-batch merges its changes into the version of the target that the
+batch before it left and writes the result as the next version.  Reading a
+target reads its newest version and no history.  A version counts once its
+commit is written, so a batch that Spark replays is either done already or
+starts again from the same earlier version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,54 +19,66 @@ from rillet.session import use_utc
 from rillet.sources.tables import stream_table
 from rillet.streaming import runner
 
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
-class ChangelogWriter:
-    """``foreachBatch`` handler storing one source table's changelog rows."""
 
-    def __init__(self, store: str, source_table: str):
-        self.store = store
-        self.source_table = source_table
+def merge_persons(target: DataFrame | None, log: DataFrame) -> DataFrame:
+    return cdc.merge_newest(target, log, "id", "change_seq", ["name"])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        log = cdc.changelog(batch).where(F.col("source_table") == self.source_table)
-        runner.write_batch_folder(log, batch_id, self.store)
 
+def merge_users(target: DataFrame | None, log: DataFrame) -> DataFrame:
+    return cdc.merge_mutations(target, log, "id", "change_seq", "created_at")
 
-def stored_changelog(spark: SparkSession, store: str) -> DataFrame:
-    """Changelog rows of every committed batch, each change and kind once."""
-    rows = spark.read.parquet(store).drop("batch")
-    return rows.dropDuplicates(["change_seq", "kind"])
 
+class TargetWriter:
+    """``foreachBatch`` handler that merges one source table's changes into a target."""
 
-def run_changelog_stream(changes: DataFrame, source_table: str, store: str, checkpoint: str) -> None:
-    runner.run_stream(changes, "append", store, checkpoint,
-                      handler=ChangelogWriter(store, source_table))
+    def __init__(self, target: str, source_table: str, merge: Merge):
+        self.target = target
+        self.source_table = source_table
+        self.merge = merge
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = newest_version(spark, self.target) if batch_id > 0 else None
+        if earlier is not None and earlier >= batch_id:
+            return
+        stored = None if earlier is None else read_version(spark, self.target, earlier)
+        log = cdc.changelog(batch.where(F.col("source_table") == self.source_table)).persist()
+        runner.write_batch_folder(self.merge(stored, log), batch_id, f"{self.target}/versions")
+        runner.write_batch_folder(spark.range(1), batch_id, f"{self.target}/commits")
+        log.unpersist()
 
-def mirror_from_store(spark: SparkSession, store: str) -> DataFrame:
-    """The person replica: upserts by id, deletes remove."""
-    return cdc.mirror(stored_changelog(spark, store), "id", "change_seq", ["name"])
 
+def newest_version(spark: SparkSession, target: str) -> int:
+    """Number of the newest complete version; the commits hold one row for each."""
+    return spark.read.parquet(f"{target}/commits").agg(F.max("batch")).first()[0]
 
-def mutations_from_store(spark: SparkSession, store: str) -> DataFrame:
-    """The append-only user target after applying every change in order."""
-    out = cdc.apply_mutations(None, stored_changelog(spark, store), "id", "change_seq", "created_at")
-    return out.select("id", "created_at")
 
+def read_version(spark: SparkSession, target: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{target}/versions/batch={version}")
 
-def _run(spark: SparkSession, tables_dir: str, source_table: str, name: str) -> str:
-    use_utc(spark)
-    changes = stream_table(spark, tables_dir, "row_changes")
-    store, checkpoint = runner.new_run_paths(spark, name)
-    run_changelog_stream(changes, source_table, store, checkpoint)
-    return store
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version, with the marks that later merges need."""
+    return read_version(spark, target, newest_version(spark, target))
+
+
+def run_target_stream(changes: DataFrame, source_table: str, merge: Merge, target: str, checkpoint: str) -> None:
+    runner.run_stream(changes, "append", target, checkpoint, handler=TargetWriter(target, source_table, merge))
 
 
 def person_mirror_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replica of the person table kept from the change stream."""
-    return mirror_from_store(spark, _run(spark, tables_dir, "person", "person_mirror"))
+    """Replica of the person table: upserts by id, deletes remove."""
+    use_utc(spark)
+    target, checkpoint = runner.new_run_paths(spark, "person_mirror")
+    run_target_stream(stream_table(spark, tables_dir, "row_changes"), "person", merge_persons, target, checkpoint)
+    return read_target(spark, target).where(F.col("kind") != cdc.DELETE).select("id", "name")
 
 
 def user_mutations_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append-only user target kept from the change stream."""
-    return mutations_from_store(spark, _run(spark, tables_dir, "user", "user_mutations"))
+    """Append-only user target after applying every change in order."""
+    use_utc(spark)
+    target, checkpoint = runner.new_run_paths(spark, "user_mutations")
+    run_target_stream(stream_table(spark, tables_dir, "row_changes"), "user", merge_users, target, checkpoint)
+    return read_target(spark, target).where(F.col("kind") == cdc.INSERT).select("id", "created_at")

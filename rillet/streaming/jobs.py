@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillet.functions.text import tokens
-from rillet.operators import aggregates, windows
+from rillet.operators import aggregates
+from rillet.plans.text import tokens_per_interval
 from rillet.session import order_buckets, use_utc
 from rillet.sources.tables import stream_table
 from rillet.streaming import runner
@@ -27,20 +27,19 @@ def interval_word_counts_stream(
 ) -> DataFrame:
     """Word counts per ``seconds``-long arrival interval, as a stream.
 
-    The stream runs in update mode: each micro-batch emits the counts of the
-    intervals it touched, and the store keeps the newest count per interval
-    and word.  No interval carries counts into another.
+    Each micro-batch counts the lines it took and stores the counts when it
+    ends; nothing is carried over to the next one.  An interval whose lines
+    come in several micro-batches has a row from each, added up on reading.
     """
     use_utc(spark)
-    lines = stream_table(spark, tables_dir, name)
-    words = lines.select(
-        windows.floor_time("arrived_at", seconds).alias("batch_start"),
-        F.explode(tokens("value", "space")).alias("word"),
-    )
-    counts = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    lines = stream_table(spark, tables_dir, name).select("arrived_at", "value")
     store, checkpoint = runner.new_run_paths(spark, "interval_word_counts")
-    runner.run_stream(counts, "update", store, checkpoint)
-    return runner.latest_per_key(runner.read_store(spark, store), ["batch_start", "word"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        runner.write_batch_folder(tokens_per_interval(batch, seconds), batch_id, store)
+
+    runner.run_stream(lines, "append", store, checkpoint, handler=count)
+    return runner.read_store(spark, store).groupBy("batch_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def word_totals_stream(

@@ -2,9 +2,8 @@
 
 Every micro-batch is written by ``foreachBatch`` into its own folder
 ``batch=<id>`` with overwrite, so a batch that Spark replays after a failure
-replaces its earlier output instead of adding to it.  Readers take, per key,
-the row of the newest batch (update and complete modes) or all rows
-(append mode).  Progress and state live in the query's checkpoint folder.
+replaces its earlier output instead of adding to it.  Readers take the newest
+batch (complete mode) or all rows (append mode).  Progress and state live in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -85,13 +84,6 @@ def read_store(spark: SparkSession, store: str, schema=None) -> DataFrame:
     return reader.parquet(store)
 
 
-def latest_per_key(store_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the newest batch (the final value in update mode)."""
-    values = [c for c in store_rows.columns if c not in keys and c != "batch"]
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
-    return store_rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
-
-
 def last_batch(spark: SparkSession, store: str) -> DataFrame:
     """Rows of the newest batch only (the final table in complete mode)."""
     rows = read_store(spark, store)
