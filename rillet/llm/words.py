@@ -104,7 +104,7 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, to bound a task's memory."""
     for batch in batches:
