@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rillet.llm.words import text_slices, utf8_texts
 
 _FEATURES = 1 << 16
+_BLOCK_WORDS = 1 << 15
 # Bytes as the model sees them: small letters and bytes of other scripts; all else is a space.
 _LETTERS = np.full(256, 32, np.uint32)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
@@ -84,7 +85,11 @@ def mixtures(texts: list[bytes], model: LanguageModel, penalty: float, rounds: i
     some = np.flatnonzero(counts)
     counts = counts[some]
     first = np.cumsum(counts) - counts
-    likely = np.add.reduceat(model.log_chances[buckets], starts, axis=0)
+    likely = np.empty((len(starts), len(model.languages)), np.float32)
+    for i in range(0, len(starts), _BLOCK_WORDS):
+        own = starts[i : i + _BLOCK_WORDS]
+        stop = starts[i + _BLOCK_WORDS] if i + _BLOCK_WORDS < len(starts) else len(buckets)
+        likely[i : i + _BLOCK_WORDS] = np.add.reduceat(model.log_chances[buckets[own[0] : stop]], own - own[0], axis=0)
     likely = np.exp(np.maximum(likely - likely.max(axis=1, keepdims=True), -30))
 
     def refine(shares: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
