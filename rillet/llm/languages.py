@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.storage import small_batches
 from rillet.llm.words import text_slices, utf8_texts
 
 _FEATURES = 1 << 16
@@ -46,6 +47,7 @@ def fit(docs: DataFrame, sample: int = 4000) -> LanguageModel:
     ids, with their whole texts; rows without text or language are left out.
     The driver receives sums per language and bucket only.
     """
+    small_batches(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("languages")), F.lit(1_000_000)) * F.col("n") < 1_000_000 * sample

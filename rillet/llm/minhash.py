@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
-from rillet.llm.storage import settle
+from rillet.llm.storage import settle, small_batches
 from rillet.llm.words import grams, list_column, mix, powers, text_slices, utf8_texts, word_hashes
 
 # 64-bit words of a set's parity sketch.
@@ -142,6 +142,7 @@ def near_duplicates(
     which connects large groups with few comparisons.  After that only pairs of
     a bucket that are not yet connected are compared.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = settle(_signatures(docs, shingle, chunks, width), "signatures")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))

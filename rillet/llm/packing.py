@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.storage import settle
+from rillet.llm.storage import settle, small_batches
 from rillet.llm.words import text_slices
 
 # How byte-level BPE vocabularies of this family split a text before merging.
@@ -87,6 +87,7 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 1, ope
     Sequences are full except for the last one of each merging task.  Rows
     with the same ``doc_id`` are packed one by one.
     """
+    small_batches(docs.sparkSession)
     spread = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

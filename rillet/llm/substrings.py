@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.storage import settle
+from rillet.llm.storage import settle, small_batches
 from rillet.llm.words import grams, list_column, text_slices, utf8_texts, word_hashes
 
 
@@ -83,6 +83,7 @@ def repeated_windows(docs: DataFrame, window: int, seed: int = 5) -> DataFrame:
     positions of those windows, or ``whole`` for a copy of a whole earlier
     document, which needs no list.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     seeded = settle(_seeds(docs, window, seed).where(F.col("n_words") >= window), "seeds")
     firsts = seeded.groupBy("digest").agg(F.min("doc_id").alias("first"))
