@@ -13,11 +13,13 @@ wasteful, since most share little with any other, so the sort is prepared:
   are sorted deep and shallow: by their first bytes with a multikey quicksort,
   and within the groups that still agree by blind tries, which look at the
   bytes where suffixes branch only.
+* The edges of a very common passage are too many for one task to sort.  Their
+  strings are counted by 128-bit hashes instead, which any number of tasks share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -91,18 +93,21 @@ def repeated_suffixes(text: bytes, starts: np.ndarray, length: int) -> np.ndarra
     return repeated
 
 
-def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, anchor hash and text hash of each run."""
-    data = np.frombuffer(text, np.uint8)
-    gram, width = length // 2, length - length // 2 + 1
+def _hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function for the hashes of the stretches of ``data`` between two arrays of places."""
     power, inverse = prefix_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * power[:-1], out=sums[1:])
+    return lambda start, stop: mix((sums[stop] - sums[start]) * inverse[start])
 
-    def hashes(start, stop):
-        return mix((sums[stop] - sums[start]) * inverse[start])
 
-    grams = mix((sums[gram:] - sums[:-gram]) * inverse[: len(data) - gram + 1])
+def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """First start, number of starts, anchor hash and text hash of each run."""
+    data = np.frombuffer(text, np.uint8)
+    gram, width = length // 2, length - length // 2 + 1
+    hashes = _hasher(data)
+    places = np.arange(len(data) - gram + 1)
+    grams = hashes(places, places + gram)
     count = len(data) - length + 1
     # The smallest of each window, from running minima of blocks as long as the window.
     ranked = grams & ~np.uint64(0xFFFFFFFF) | np.arange(len(grams), dtype=np.uint64)
@@ -137,20 +142,35 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _edge_texts(docs: DataFrame, length: int) -> DataFrame:
-    """The text of each run in the row's list ``runs``."""
+def _edges(docs: DataFrame, length: int) -> DataFrame:
+    """The text of each run in the row's list ``runs``, or hashes of its strings if it is ``common``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows = [
-                (doc_id, r["start"], r["anchor"], text[r["start"] : r["start"] + r["size"] - 1 + length])
-                for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), batch["runs"].to_pylist())
-                for r in runs
-            ]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], ["doc_id", "start", "anchor", "piece"])
-
-    return docs.mapInArrow(run, "doc_id long, start int, anchor long, piece binary")
+            rows = []
+            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), batch["runs"].to_pylist()):
+                hashes = _hasher(np.frombuffer(text, np.uint8)) if any(r["common"] for r in runs) else None
+                for r in runs:
+                    start, stop = r["start"], r["start"] + r["size"]
+                    if r["common"]:
+                        at = np.arange(start, stop)
+                        middle = at + length // 2
+                        rows.append((doc_id, start, r["anchor"], None, hashes(at, middle).view(np.int64), hashes(middle, at + length).view(np.int64)))
+                    else:
+                        rows.append((doc_id, start, r["anchor"], text[start : stop - 1 + length], None, None))
+            columns = zip(*rows) if rows else [[]] * 6
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "start", "anchor", "piece", "heads", "tails"])
+
+    return docs.mapInArrow(run, "doc_id long, start int, anchor long, piece binary, heads array<long>, tails array<long>")
+
+
+def _counted(edges: DataFrame) -> DataFrame:
+    """Starts of the strings that occur more than once, by the hashes of their halves."""
+    strings = edges.where("piece is null").select("doc_id", "start", F.posexplode(F.arrays_zip("heads", "tails")).alias("at", "s"))
+    strings = strings.select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.col("s.heads").alias("head"), F.col("s.tails").alias("tail"))
+    several = strings.groupBy("head", "tail").agg(F.count("*").alias("n")).where("n > 1").select("head", "tail")
+    return strings.join(several, ["head", "tail"]).select("doc_id", "start", F.lit(1).alias("size"))
 
 
 def _sorter(length: int):
@@ -191,17 +211,20 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         .select("doc_id", F.explode(F.arrays_zip("starts", "sizes", "anchors", "texts")).alias("r"))
         .select("doc_id", F.col("r.starts").alias("start"), F.col("r.sizes").alias("size"), F.col("r.anchors").alias("anchor"), F.col("r.texts").alias("same"))
     )
-    shared = settle(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("same").alias("p"), F.max("same").alias("q")).where("n > 1"), "shared-anchors")
-    runs = settle(runs.join(shared.select("anchor", (F.col("p") < F.col("q")).alias("edge")), "anchor"), "shared-runs")
+    n_bytes = F.sum(F.col("size") + F.lit(length - 1))
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("same").alias("p"), F.max("same").alias("q"), n_bytes.alias("n_bytes")).where("n > 1")
+    shared = settle(shared, "shared-anchors").select("anchor", (F.col("p") < F.col("q")).alias("edge"), (F.col("n_bytes") > _GROUP_BYTES).alias("common"))
+    runs = settle(runs.join(shared, "anchor"), "shared-runs")
 
     first = F.min(F.struct("doc_id", "start", "size")).alias("one")
-    classes = runs.groupBy("anchor", "same", "edge").agg(F.count("*").alias("n"), first)
+    classes = runs.groupBy("anchor", "same", "edge", "common").agg(F.count("*").alias("n"), first)
     equal = runs.join(classes.where("n > 1").select("anchor", "same"), ["anchor", "same"]).select("doc_id", "start", "size")
-    edges = classes.where("edge").select("one.*", "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("runs"))
-    pieces = settle(_edge_texts(docs.join(edges, "doc_id"), length), "edge-texts")
+    edges = classes.where("edge").select("one.*", "anchor", "common").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "common")).alias("runs"))
+    found = settle(_edges(docs.join(edges, "doc_id"), length), "edges")
+    pieces = found.where("piece is not null").select("doc_id", "start", "anchor", "piece")
     groups = 1 + (pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) // _GROUP_BYTES
     sorted_edges = pieces.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(_sorter(length), "doc_id long, start int, size int")
-    ranges = equal.union(sorted_edges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    ranges = equal.union(sorted_edges).union(_counted(found)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
     own = ranges.join(copied.select("doc_id"), "doc_id", "left_anti")
     return settle(copied.union(own.select("doc_id", F.lit(False), "ranges")), "ranges")
 

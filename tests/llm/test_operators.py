@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -72,6 +73,38 @@ def test_repeated_strings(docs, texts):
     assert got[41].n_removed == 300_000
 
 
+def test_strings_at_a_common_footer_are_dealt_to_several_tasks(spark, monkeypatch):
+    """Every text has the footer; some also share what stands before it."""
+    rng = random.Random(6)
+
+    def made_up(count):
+        return "".join(rng.choices("abcdefgh ", k=count))
+
+    footer, before = made_up(300), [made_up(300) for _ in range(150)]
+    data = {i: (made_up(100) + before[max(i, 8)] + footer + made_up(150)).encode() for i in range(150)}
+    largest, sorter = 40_000, suffixes._sorter
+
+    def checked(length):
+        sort = sorter(length)
+
+        def bounded(group):
+            sizes = group.groupby("anchor")["piece"].agg(lambda pieces: sum(map(len, pieces)))
+            assert sizes.max() <= largest
+            return sort(group)
+
+        return bounded
+
+    monkeypatch.setattr(suffixes, "_GROUP_BYTES", largest)
+    monkeypatch.setattr(suffixes, "_sorter", checked)
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in data.items()], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeated_strings(docs, 400).collect()}
+    seen = Counter(t[p : p + 400] for t in data.values() for p in range(len(t) - 399))
+    for i, text in data.items():
+        gone = {k for p in range(len(text) - 399) if seen[text[p : p + 400]] > 1 for k in range(p, p + 400)}
+        assert got[i] == bytes(c for k, c in enumerate(text) if k not in gone)
+        assert bool(gone) == (i <= 8)
+
+
 def test_packing_restores_every_document(docs, texts):
     from tokenizers import Tokenizer
 
