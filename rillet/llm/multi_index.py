@@ -15,7 +15,7 @@ import heapq
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
@@ -134,8 +134,8 @@ def near_duplicate_vectors(
     own.  Unusable vectors (see ``usable_vectors``) link with nothing.  The
     codebooks are fitted on about ``sample`` vectors; all vectors are indexed
     and compared.  Equal vectors are compared once and counted as often as they
-    occur.  Cells hold about ``cell`` vectors; those of a larger one are dealt
-    to several tasks.
+    occur.  Cells hold about ``cell`` vectors; the members and the visitors of a
+    larger one are dealt to several tasks, which compare each part with each.
     """
     units = settle(usable_vectors(embeddings, unit=True), "unit-vectors")
     distinct = units.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
@@ -180,12 +180,28 @@ def _compare(distinct: DataFrame, grid: Grid, visits: int, threshold: float, cel
                 )
 
     placed = settle(distinct.mapInArrow(locate, "vec_id long, vector binary, copies long, home long, cells array<long>"), "cells")
-    parts = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / F.lit(16 * cell)).alias("parts"))
-    members = placed.withColumnRenamed("home", "cell").join(parts, "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"), "vec_id", "vector", "copies", F.lit(True).alias("member")
+    sizes = placed.groupBy(F.col("home").alias("cell")).agg(F.count("*").alias("members"))
+    visits_of = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("visitors"))
+    parts = settle(
+        sizes.join(visits_of, "cell").select(
+            "cell", F.ceil(F.col("members") / F.lit(16 * cell)).alias("parts"), F.ceil(F.col("visitors") / F.lit(32 * cell)).alias("visitor_parts")
+        ),
+        "cell-parts",
     )
-    visitors = (
-        placed.select("vec_id", "vector", "copies", F.explode("cells").alias("cell")).join(parts, "cell")
-        .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "vec_id", "vector", "copies", F.lit(False).alias("member"))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = placed.withColumn("cell", F.col("home")).join(parts, "cell").select(
+        "cell", dealt("parts").alias("part"), every("visitor_parts").alias("visitor_part"),
+        "vec_id", "vector", "copies", F.lit(True).alias("member"),
+    )
+    visitors = placed.withColumn("cell", F.explode("cells")).join(parts, "cell").select(
+        "cell", every("parts").alias("part"), dealt("visitor_parts").alias("visitor_part"),
+        "vec_id", "vector", "copies", F.lit(False).alias("member"),
     )
-    return members.union(visitors).groupBy("cell", "part").applyInPandas(lambda g: _linked(g, threshold), "vec_id long, n_links long, other long")
+    groups = members.union(visitors).groupBy("cell", "part", "visitor_part")
+    return groups.applyInPandas(lambda g: _linked(g, threshold), "vec_id long, n_links long, other long")

@@ -228,6 +228,30 @@ def test_near_duplicate_vectors(vectors):
     assert all(got[i].n_links == 0 for i in range(380, 385))
 
 
+def test_visitors_of_a_full_cell_are_dealt_to_several_tasks(spark, monkeypatch):
+    """A third of the vectors are noisy copies of one."""
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((1500, 16))
+    rows[::3] = rows[0] + 0.2 * rng.standard_normal((500, 16))
+    linked = multi_index._linked
+
+    def checked():
+        def bounded(group, threshold):
+            assert len(group) <= 400
+            return linked(group, threshold)
+
+        return bounded
+
+    monkeypatch.setattr(multi_index, "_linked", checked())
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in multi_index.near_duplicate_vectors(frame, 0.9, recall=1.0, cell=4).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert [got[i].n_links for i in range(1500)] == near.sum(axis=1).tolist()
+    assert all(got[i].component_id == 0 for i in np.flatnonzero(near[0]))
+
+
 def test_empty_tables(spark, docs, vectors):
     none, no_vectors = docs.limit(0), vectors[1].limit(0)
     sized = none.select("doc_id", word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
