@@ -87,7 +87,9 @@ def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of a cell's visitors with its members: their number, and who hangs together.
 
     Instead of all links, each vector gets the smallest id that it reaches over
-    the links seen here, which connects the same vectors.
+    the links seen here, which connects the same vectors.  A link counts for the
+    visitor, and for the member too unless that one visits the visitor's home
+    cell, where it counts the link itself.
     """
     members = group[group["member"]]
     if members.empty:
@@ -98,6 +100,13 @@ def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     smallest = np.array(list(names))
     place = np.array([names[x] for x in ids])
     counts = np.zeros(len(names), np.int64)
+    homes = np.unique(group.loc[~group["member"], "home"])
+    visited = np.stack(members["cells"].tolist())
+    at = np.minimum(np.searchsorted(homes, visited), max(0, len(homes) - 1))
+    returns = np.zeros((len(homes), len(ids)), bool)
+    if len(homes):
+        row, column = np.nonzero(homes[at] == visited)
+        returns[at[row, column], row] = True
     links = []
     for start in range(0, len(group), 1024):
         part = group.iloc[start : start + 1024]
@@ -109,6 +118,9 @@ def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
         near &= visitors[:, None] != ids
         rows = np.array([names[x] for x in visitors])
         counts[rows] += near @ copies
+        one_sided = near & ~returns[np.searchsorted(homes, part["home"].to_numpy())]
+        if one_sided.any():
+            counts[place] += part["copies"].to_numpy() @ one_sided
         links.append((rows, near))
     while True:
         before = smallest.copy()
@@ -197,11 +209,11 @@ def _compare(distinct: DataFrame, grid: Grid, visits: int, threshold: float, cel
 
     members = placed.withColumn("cell", F.col("home")).join(parts, "cell").select(
         "cell", dealt("parts").alias("part"), every("visitor_parts").alias("visitor_part"),
-        "vec_id", "vector", "copies", F.lit(True).alias("member"),
+        "vec_id", "vector", "copies", "home", "cells", F.lit(True).alias("member"),
     )
     visitors = placed.withColumn("cell", F.explode("cells")).join(parts, "cell").select(
         "cell", every("parts").alias("part"), dealt("visitor_parts").alias("visitor_part"),
-        "vec_id", "vector", "copies", F.lit(False).alias("member"),
+        "vec_id", "vector", "copies", "home", F.lit(None).cast("array<long>").alias("cells"), F.lit(False).alias("member"),
     )
     groups = members.union(visitors).groupBy("cell", "part", "visitor_part")
     return groups.applyInPandas(lambda g: _linked(g, threshold), "vec_id long, n_links long, other long")

@@ -228,6 +228,19 @@ def test_near_duplicate_vectors(vectors):
     assert all(got[i].n_links == 0 for i in range(380, 385))
 
 
+def test_links_count_for_both_vectors(spark):
+    """Pairs of near vectors, some of which only one side's search finds."""
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((1500, 16))
+    rows = np.concatenate((base, base + 0.4 * rng.standard_normal(base.shape))).tolist()
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    groups = defaultdict(list)
+    for r in multi_index.near_duplicate_vectors(frame, 0.9, recall=0.5, cell=8).collect():
+        groups[r.component_id].append(r.n_links)
+    pairs = [counts for counts in groups.values() if len(counts) == 2]
+    assert len(pairs) > 100 and all(counts == [1, 1] for counts in pairs)
+
+
 def test_visitors_of_a_full_cell_are_dealt_to_several_tasks(spark, monkeypatch):
     """A third of the vectors are noisy copies of one."""
     rng = np.random.default_rng(8)
