@@ -53,7 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return packing.pack(docs, queries.byte_pair_ranks())
+    return packing.pack(docs, queries.byte_pair_ranks(), queries.added_tokens())
 
 
 STAGES = [

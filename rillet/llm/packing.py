@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -29,11 +29,11 @@ _MERGED = 1 << 62
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
     import tiktoken
 
     pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=dict(added))
 
 
 class Windows:
@@ -76,11 +76,14 @@ class Windows:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [x.split()[0] for x in PIECES.split(", ")])
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 1, open_windows: int = 64) -> DataFrame:
+def pack(
+    docs: DataFrame, ranks: bytes, added: Mapping[str, int], length: int = 2048, end_id: int = 1, open_windows: int = 64
+) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` and pack them into sequences of ``length`` ids.
 
     ``ranks`` is the content of a byte-pair vocabulary file (a token in base64
-    and its id on each line).  Each document is followed by ``end_id``; null and
+    and its id on each line); ``added`` holds the tokens outside it, which are
+    found in a text before it is split.  Each document is followed by ``end_id``; null and
     empty texts consist of that id alone.  Returns one row per piece: its
     document, where it starts there, its length and ids (little-endian 32-bit
     integers), the document's number of ids, and its sequence and offset in it.
@@ -89,13 +92,14 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 1, ope
     """
     small_batches(docs.sparkSession)
     spread = docs.sparkSession.sparkContext.broadcast(ranks)
+    whole = tuple(added.items())
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(spread.value)
+        encoding = _encoding(spread.value, whole)
         windows = Windows(length, open_windows, TaskContext.get().partitionId() << 32)
         for batch in text_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 windows.place(doc_id, ids, 0, len(ids))
             yield windows.rows()
         yield windows.rows(open_too=True)

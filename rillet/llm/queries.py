@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,12 @@ def byte_pair_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """The tokens that the tokenizer in ``folder`` has besides its byte-pair vocabulary."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of 3-word shingles overlap by 85% or more."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85, shingle=3)
@@ -76,7 +83,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    pieces = packing.pack(read_table(spark, tables_dir, "documents"), byte_pair_ranks())
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), byte_pair_ranks(), added_tokens())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

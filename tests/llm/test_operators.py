@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm import languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
 from rillet.llm.components import connected_components
-from rillet.llm.queries import URL_RULES, byte_pair_ranks, word_count
+from rillet.llm.queries import URL_RULES, added_tokens, byte_pair_ranks, word_count
 from rillet.llm.storage import settle
 
 
@@ -105,13 +105,16 @@ def test_strings_at_a_common_footer_are_dealt_to_several_tasks(spark, monkeypatc
         assert bool(gone) == (i <= 8)
 
 
-def test_packing_restores_every_document(docs, texts):
+def test_packing_restores_every_document(spark, docs, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    # Made up for the test: the marker between documents, as web pages and code quote it.
+    texts = texts | {60: "before <|endoftext|> after<|endoftext|><|endoftext|>", 61: "<|endoftext|>", 62: "<|endoftext"}
+    marked = spark.createDataFrame([(i, texts[i]) for i in (60, 61, 62)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").union(marked)
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack(docs, byte_pair_ranks(), length=256, open_windows=4).collect():
+    for r in packing.pack(docs, byte_pair_ranks(), added_tokens(), length=256, open_windows=4).collect():
         pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in texts.items():
@@ -273,7 +276,7 @@ def test_empty_tables(spark, docs, vectors):
         minhash.near_duplicates(none),
         substrings.remove_repeated_passages(none),
         suffixes.remove_repeated_strings(none),
-        packing.pack(none, byte_pair_ranks()),
+        packing.pack(none, byte_pair_ranks(), added_tokens()),
         mixing.mix_sources(sized),
         none.select(languages.language_shares(F.col("text"), model)),
         toxicity.toxicity_scores(none, toxicity.fit(none, none.select("doc_id", F.col("n_chars").alias("label")))),
