@@ -15,10 +15,13 @@ from rillet.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no known language covers half of the words."""
+    """Drop documents without any language, such as those that have no letters.
+
+    A document may mix any number of languages.  One in a language that the
+    table has no labels for counts as the most similar known ones and stays.
+    """
     model = languages.fit(docs)
-    top = F.try_element_at(languages.language_shares(F.col("text"), model), F.lit(1))
-    return docs.where(F.coalesce(top["share"], F.lit(0.0)) >= 0.5)
+    return docs.where(F.size(languages.language_shares(F.col("text"), model)) > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -287,6 +287,18 @@ def test_empty_tables(spark, docs, vectors):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_documents_in_three_languages_stay(spark):
+    import corpus_pipeline
+
+    rng = np.random.default_rng(9)
+    words = {"aa": ["aba", "bab", "abba", "baab"], "mm": ["mno", "nom", "omno", "nnom"], "zz": ["zyx", "xyz", "yzzy", "zxyx"]}
+    rows = [(i * 3 + n, " ".join(rng.choice(words[k], 60)), k) for i in range(40) for n, k in enumerate(words)]
+    mixed = " ".join(w for k, n in zip(words, (160, 120, 120)) for w in rng.choice(words[k], n))
+    docs = spark.createDataFrame([*rows, (900, mixed, None), (901, "12 ?!", None), (902, None, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {*range(120), 900}
+
+
 def test_pipeline_on_odd_documents(spark, docs):
     import corpus_pipeline
 
