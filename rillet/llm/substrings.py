@@ -1,11 +1,11 @@
-"""Removal of passages that an earlier document already has, by seed and extend.
+"""Removal of passages that an earlier document already has, by seeds and window hashes.
 
 Every window of ``window`` words has a seed: its run of ``seed`` words with the
 smallest hash.  Neighbouring windows mostly share a seed, so a text has far
-fewer seeds than words, and equal windows have equal seeds.  Documents are
-joined on their seeds.  From a shared seed the match is extended to both sides
-over all windows that the seed stands for; windows that match merge into
-maximal repeats, and shorter matches are left alone.
+fewer seeds than words, and equal windows have equal seeds.  Seeds that several
+documents have only select the windows to compare.  Matches are not extended
+from them word by word: a window is repeated when an earlier document has one
+with the same 64-bit hash, and every word that such a window covers is removed.
 """
 
 from __future__ import annotations
