@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.storage import settle
@@ -106,23 +106,33 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 24_000, lexicon_size:
 
     Uses about ``sample`` labelled documents, chosen by a hash of their ids:
     two fifths for the lexicon, two fifths for the trees and the rest for the
-    calibration.  Rows with a null label are left out.  With one kind of label
-    only, every score is that kind's.
+    calibration.  Each label is drawn and dealt by itself; a rare one is drawn
+    more often and weighs less.  Fewer than four documents of a label serve all
+    three purposes.  Rows with a null label are left out.  With one kind of
+    label only, every score is that kind's.
     """
-    labels = labels.where("label is not null")
-    total = labels.count()
+    labels = labels.where("label is not null").join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("label").cast("double").alias("label"))
+    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    share = counts.get(1.0, 0) / max(1, total)
+    if len(counts) < 2:
+        return ToxicityModel(share)
+    drawn = {x: min(n, max(sample * n // total, sample // 10)) for x, n in counts.items()}
+    proportional = min(1.0, sample / total)
+    toxic = F.col("label") == 1
+    chance = F.when(toxic, drawn[1.0] / counts[1.0]).otherwise(drawn[0.0] / counts[0.0])
     dealt = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000))
-    chosen = labels.where(dealt * total < 1_000_000 * sample).select("doc_id", F.col("label").cast("double").alias("label"), (F.xxhash64("doc_id", F.lit("part")) % 5).alias("part"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit("part")), "doc_id"))
+    few = F.when(toxic, counts[1.0] < 4).otherwise(counts[0.0] < 4)
+    chosen = labels.where(dealt < 1_000_000 * chance).select(
+        "doc_id", "label", (F.lit(proportional) / chance).alias("weight"), (place % 5).alias("part"), few.alias("few")
+    )
     rows = settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    share = rows.agg(F.avg("label")).first()[0] or 0.0
-    part = F.abs("part")
-    parts = [rows.where(part < 2), rows.where((part >= 2) & (part < 4)), rows.where(part == 4)]
-    if any(p.select("label").distinct().count() < 2 for p in parts):
-        return ToxicityModel(share)
+    parts = [rows.where(F.col("few") | F.col("part").isin(own)) for own in ([0, 1], [2, 3], [4])]
     lexicon = learn_lexicon(parts[0], lexicon_size)
-    measured = [settle(p.select("label", _feature_column(F.col("text"), lexicon).alias("features")), "features") for p in parts[1:]]
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=3).fit(measured[0])
-    steps = IsotonicRegression(featuresCol="raw").fit(_raw(trees, measured[1]))
+    measured = [settle(p.select("label", "weight", _feature_column(F.col("text"), lexicon).alias("features")), "features") for p in parts[1:]]
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=3, weightCol="weight").fit(measured[0])
+    steps = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(_raw(trees, measured[1]))
     return ToxicityModel(share, lexicon, trees, steps)
 
 

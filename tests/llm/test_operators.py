@@ -176,6 +176,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert alone.share == 0 and alone.trees is None
 
 
+def test_toxicity_from_few_toxic_labels(spark):
+    """Made-up insults stand for toxic language."""
+    rows = [(i, f"plain words number{i} " * 5 + ("you snotwagon" if i < 3 else "and more"), int(i < 3)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert min(scores[i] for i in range(3)) >= 0.3 > max(scores[i] for i in range(3, 200))
+
+
 def test_url_rules_and_templates(spark):
     urls = {
         "http://A.com/x?q=1": ("a.com", "/x", "com/", "allow"),
