@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
+from rillet.llm import decontamination, languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
 from rillet.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,3 +118,18 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte of a 400-byte string that occurs more than once."""
     found = suffixes.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages of 10 or more words that a benchmark item has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), window=10)
+    hits = found.select("doc_id", "benchmark_hits.*")
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
