@@ -6,7 +6,7 @@ import json
 import random
 
 import pytest
-from test_operators import CHANGE_SCHEMA, change_rows, mutations_model
+from change_models import CHANGE_SCHEMA, change_rows, mutations_model
 
 from rillet.operators import cdc, offsets, ordered
 from rillet.plans import logs
