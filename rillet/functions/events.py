@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 _MAX_MS = (2**63 - 1) // 1000
 
 
-def parse_one_value(text: Column) -> Column:
-    """A text that is exactly one JSON value as VARIANT, else null.
+def with_json_value(df: DataFrame, text: Column, out_col: str) -> DataFrame:
+    """Add a text that is exactly one JSON value as VARIANT, else null.
 
-    The parser stops after the first value and ignores what follows.  Inside an
-    array that ends with the text's own hash, any further text either breaks
-    the array or moves the hash from its place.
+    The last of several equal keys in an object counts.  The parser stops after the
+    first value and ignores what follows.  Inside an array that ends with the text's
+    own hash, any further text either breaks the array or moves the hash from its
+    place.  The parsed array is a column of its own, so each text is parsed once.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    parsed = df.withColumns({
+        "_array": F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), "_mark": mark,
+    })
+    whole = F.try_variant_get("_array", "$[1]", "bigint") == F.col("_mark")
+    return parsed.withColumn(out_col, F.when(whole, F.try_variant_get("_array", "$[0]", "variant"))).drop("_array", "_mark")
 
 
 def _integral_millis(v: Column) -> Column:
@@ -52,7 +57,7 @@ def parse_json_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     is parsed once in its own projection and the fields are read from it, so
     the JSON parse runs once per row.
     """
-    parsed = df.withColumn("_v", parse_one_value(F.col(payload_col)))
+    parsed = with_json_value(df, F.col(payload_col), "_v")
     v = F.col("_v")
     fields = parsed.withColumn(
         "_ok_shape",
@@ -70,25 +75,3 @@ def parse_json_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
         .withColumn("event_time", F.timestamp_millis(F.col("time_ms")))
         .drop("_v", "_ok_shape", "_ms")
     )
-
-
-def parse_json_event(payload: Column | str) -> Column:
-    """Struct ``(name, time_ms, event_time)`` of a valid payload, else null.
-
-    The single-expression form of ``parse_json_events``, for use inside other
-    expressions; prefer the staged form on large inputs.
-    """
-    p = F.col(payload) if isinstance(payload, str) else payload
-    v = parse_one_value(p)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    name_kind = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))
-    ms = _integral_millis(v)
-    ok = F.coalesce(is_object & (name_kind == "STRING") & ms.isNotNull(), F.lit(False))
-    return F.when(
-        ok,
-        F.struct(
-            F.try_variant_get(v, "$.name", "string").alias("name"),
-            ms.alias("time_ms"),
-            F.timestamp_millis(ms).alias("event_time"),
-        ),
-    )

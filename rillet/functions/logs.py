@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.events import parse_one_value
+from rillet.functions.events import with_json_value
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
 
@@ -56,13 +56,14 @@ def first_piece_time(value: Column | str) -> Column:
     return log_time(F.substring_index(v, ",", 1))
 
 
-def level_of(pieces: Column) -> Column:
-    """String ``level`` of the JSON object in pieces 7 to 10, else null."""
-    joined = F.concat_ws(",", F.slice(pieces, 8, 4))
-    v = parse_one_value(joined)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.level", "variant"))
-    return F.when(is_object & (kind == "STRING"), F.try_variant_get(v, "$.level", "string"))
+def with_level(df: DataFrame, pieces_col: str) -> DataFrame:
+    """Add the string ``level`` of the JSON object in pieces 7 to 10 of 11, else null."""
+    joined = F.when(F.size(pieces_col) == LOG_PIECES, F.concat_ws(",", F.slice(pieces_col, 8, 4)))
+    parsed = with_json_value(df, joined, "_json")
+    is_object = F.schema_of_variant("_json").startswith("OBJECT")
+    kind = F.schema_of_variant(F.try_variant_get("_json", "$.level", "variant"))
+    level = F.when(is_object & (kind == "STRING"), F.try_variant_get("_json", "$.level", "string"))
+    return parsed.withColumn("level", level).drop("_json")
 
 
 def check_log_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -78,8 +79,8 @@ def check_log_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
         "_arity_ok", F.size("_pieces") == LOG_PIECES
     )
     parsed = (
-        staged.withColumn("event_time", F.when(F.col("_arity_ok"), log_time(F.get(F.col("_pieces"), 0))))
-        .withColumn("level", F.when(F.col("_arity_ok"), level_of(F.col("_pieces"))))
+        with_level(staged, "_pieces")
+        .withColumn("event_time", F.when(F.col("_arity_ok"), log_time(F.get(F.col("_pieces"), 0))))
         .withColumn("host", F.when(F.col("_arity_ok"), F.get(F.col("_pieces"), 1)))
     )
     reason = (

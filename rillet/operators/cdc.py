@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import exclusive_running_max
+
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = 0, 1, 2, 3
 
 
@@ -134,3 +136,47 @@ def merge_mutations(target: DataFrame | None, log: DataFrame, key: str, seq_col:
         .agg(F.max_by(value, seq_col).alias(value), F.max(seq_col).alias(seq_col))
     )
     return live.select(columns).unionByName(marks.select(columns))
+
+
+ROW_KEY = ["source_table", "id"]
+
+
+def merge_versions(history: DataFrame | None, log: DataFrame, seq_col: str, values: list[str]) -> DataFrame:
+    """Merge changelog rows into a stored version history.
+
+    ``history`` is an earlier result, or None at first.  Each insert or update-after
+    opens a version of its row, which ends at the row's next change of any kind;
+    deletes open none and stay as marks of kind delete.  Ends are found anew among all
+    changes of the touched rows, so a change that comes late splits or ends the version
+    it falls into, and one that comes again changes nothing.
+    """
+    columns = [*ROW_KEY, "from_seq", "kind", *values]
+    rows = log.where((F.col("kind") != UPDATE_BEFORE) & F.col("id").isNotNull()).withColumnRenamed(seq_col, "from_seq").select(columns)
+    if history is not None:
+        rows = history.select(columns).unionByName(rows)
+    once = rows.dropDuplicates([*ROW_KEY, "from_seq"]).withColumn("_back", -F.col("from_seq"))
+    ended = exclusive_running_max(once, "_back", "_back", "_next", keys=tuple(ROW_KEY))
+    return ended.withColumn("to_seq", -F.col("_next")).drop("_back", "_next")
+
+
+def contradictions(log: DataFrame, seq_col: str, values: list[str]) -> DataFrame:
+    """Changelog rows that contradict the change before them, each with its ``problem``.
+
+    The state of a row is its newest earlier insert, update-after or delete.  An insert
+    of a live row is ``insert_live``; an update-before or delete of a row that is not
+    live is ``absent``; one whose values differ from the live row's is ``stale``.
+    """
+    state = F.when(F.col("kind") != UPDATE_BEFORE, F.struct(seq_col, "kind", *values))
+    # A change has at most one row of each kind; its update-before comes first.
+    rows = log.where("id is not null").withColumns({"_order": 4 * F.col(seq_col) + F.col("kind"), "_state": state})
+    seen = exclusive_running_max(rows, "_order", "_state", "_before", keys=tuple(ROW_KEY))
+    live = F.coalesce(F.col("_before")["kind"] != DELETE, F.lit(False))
+    same = F.lit(True)
+    for value in values:
+        same = same & F.col(value).eqNullSafe(F.col("_before")[value])
+    left = F.col("kind").isin(UPDATE_BEFORE, DELETE)
+    problem = (
+        F.when((F.col("kind") == INSERT) & live, "insert_live").when(left & ~live, "absent").when(left & ~same, "stale")
+    )
+    found = seen.withColumn("problem", problem).where("problem is not null")
+    return found.select(seq_col, "kind", *ROW_KEY, "problem")

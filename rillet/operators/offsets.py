@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import exclusive_running_max
+
 LEDGER_ENTRY_TYPE = (
     "array<struct<partition:int,topic:string,untilOffset:bigint,fromOffset:bigint>>"
 )
@@ -99,26 +101,32 @@ def ledger_entry(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def covering_batch(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each distinct record, the ledger batch id whose range covers it, or null.
+    """For each distinct record, the ledger batch id whose range covers it, or null."""
+    return covering_range(records, ledger_ranges(ledger)).groupBy(*RECORD_KEY).agg(F.max("id").alias("batch_id"))
+
 
-    Ranges of one topic partition do not overlap.  Offsets are cut into
-    buckets whose width, a power of 16, suits the length of a range, so each
-    range touches at most 17 of them however long it is.  A record looks in its
-    bucket of each width that occurs: an equi-join on ``(topic, partition,
-    width, bucket)`` plus the range test.
+def covering_range(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add the ``id`` of the range that covers each record, or null.
+
+    ``ranges`` has ``id``, ``topic``, ``partition``, ``from_offset`` and
+    ``until_offset``.  A record has a row for each width below, of which at most as
+    many as there are ranges around it have an id.  Offsets are cut into buckets whose
+    width, a power of 16, suits the length of a range, so each range touches at most 17
+    of them however long it is.  A record looks in its bucket of each width that
+    occurs: an equi-join on ``(topic, partition, width, bucket)`` plus the range test.
     """
     length = F.col("until_offset") - F.col("from_offset")
-    ranges = ledger_ranges(ledger).where(length > 0).withColumn("_bits", 4 * F.floor(F.log2(length) / 4).cast("int"))
-    listed = ranges.withColumn(
+    sized = ranges.where(length > 0).withColumn("_bits", 4 * F.floor(F.log2(length) / 4).cast("int"))
+    listed = sized.withColumn(
         "_bucket", F.explode(F.expr("sequence(shiftright(from_offset, _bits), shiftright(until_offset - 1, _bits))"))
     )
-    widths = [r["_bits"] for r in ranges.select("_bits").distinct().collect()] or [0]
-    recs = records.select(*RECORD_KEY, F.explode(F.array(*map(F.lit, widths))).alias("_bits")).withColumn(
+    widths = [r["_bits"] for r in sized.select("_bits").distinct().collect()] or [0]
+    recs = records.withColumn("_bits", F.explode(F.array(*map(F.lit, widths)))).withColumn(
         "_bucket", F.expr("shiftright(offset, _bits)")
     )
     inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
     found = recs.join(listed, ["topic", "partition", "_bits", "_bucket"], "left")
-    return found.groupBy(*RECORD_KEY).agg(F.max(F.when(inside, F.col("id"))).alias("batch_id"))
+    return found.select(*[records[c] for c in records.columns], F.when(inside, F.col("id")).alias("id"))
 
 
 def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
@@ -147,3 +155,21 @@ def starting_offsets_json(starts: DataFrame, topics: dict[str, int]) -> str:
     for r in starts.where(F.col("topic").isin(list(topics))).collect():
         out[r["topic"]][str(r["partition"])] = int(r["start_offset"])
     return json.dumps(out)
+
+
+def lag_history(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each ledger row and topic partition in it, the end of the log when it was saved.
+
+    The end is one more than the greatest offset among records stamped by then, which
+    is a running maximum over time, since records may come out of order.  ``lag`` is
+    that end less the saved offset; both are null when there was no record yet.
+    """
+    place = ["topic", "partition"]
+    saved = ledger_ranges(ledger).join(ledger.select("id", "saved_at"), "id").select(
+        *place, "id", "saved_at", "until_offset", F.lit(None).cast("long").alias("end"),
+        (2 * F.unix_micros("saved_at") + 1).alias("moment"),  # after the records of the same moment
+    )
+    ends = records.groupBy(*place, "timestamp").agg((F.max("offset") + 1).alias("end"))
+    both = saved.unionByName(ends.select(*place, "end", (2 * F.unix_micros("timestamp")).alias("moment")), allowMissingColumns=True)
+    known = exclusive_running_max(both, "moment", "end", "end_offset", keys=tuple(place)).where("id is not null")
+    return known.select("id", *place, "saved_at", "until_offset", "end_offset", (F.col("end_offset") - F.col("until_offset")).alias("lag"))

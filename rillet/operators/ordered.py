@@ -75,9 +75,14 @@ def exclusive_running_max(
     out_col: str,
     buckets: int | None = None,
     cuts: list[float] | None = None,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
 
+    With ``keys``, only rows with the same keys count (they must not be null); a key
+    with very many rows is still spread over all buckets.  A struct as value is
+    compared field by field, so ``struct(order, ...)`` gives the newest earlier row.
+
     ``order_col`` is a unique integer sequence.  Its rows are cut into buckets
     of about equal size; the running maximum inside a bucket is a partitioned
     window, and the maximum of all earlier buckets comes from a per-bucket
@@ -88,13 +93,12 @@ def exclusive_running_max(
     if cuts is None:
         cuts = even_cuts(df, order_col, buckets or order_buckets(df.sparkSession))
     bucketed = with_bucket(df, order_col, cuts, "_b")
-    inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(_BEFORE, -1)
+    inside = Window.partitionBy(*keys, "_b").orderBy(order_col).rowsBetween(_BEFORE, -1)
     within = bucketed.withColumn("_m_in", F.max(value_col).over(inside))
-    per_bucket = within.groupBy("_b").agg(F.max(value_col).alias("_bm"))
-    earlier = per_bucket.select(
-        "_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(_BEFORE, -1)).alias("_m_prev")
-    )
-    out = within.join(F.broadcast(earlier), "_b", "left")
+    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.max(value_col).alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(_BEFORE, -1)
+    earlier = per_bucket.select(*keys, "_b", F.max("_bm").over(before).alias("_m_prev"))
+    out = within.join(earlier if keys else F.broadcast(earlier), [*keys, "_b"], "left")
     return out.withColumn(out_col, F.greatest("_m_in", "_m_prev")).drop("_b", "_m_in", "_m_prev")
 
 

@@ -22,9 +22,10 @@ def write_routes(df: DataFrame, route_col: str, path: str) -> None:
     df.write.mode("overwrite").partitionBy(route_col).parquet(path)
 
 
-def read_routes(spark, path: str) -> DataFrame:
-    """Read all routes written by ``write_routes``; the route comes from the folder."""
-    return spark.read.parquet(path)
+def read_routes(df: DataFrame, route_col: str, path: str) -> DataFrame:
+    """All routes of ``df`` written by ``write_routes``, also where there are none."""
+    schema = df.withColumn(route_col, F.col(route_col).cast("string")).schema
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def tee(df: DataFrame, side_cond: Column, side_text: Column, side_col: str = "side") -> DataFrame:

@@ -66,3 +66,36 @@ SELECT i.id, CASE WHEN s.upd > i.change_seq THEN u.upd_value ELSE i.created_at E
 FROM l i LEFT JOIN s ON i.id = s.id LEFT JOIN u ON i.id = u.id
 WHERE i.kind = 0 AND (s.del IS NULL OR i.change_seq > s.del)
 """
+
+
+def row_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of both replicated tables' rows, merged from the change stream."""
+    return change_streams.row_version_history(spark, tables_dir)
+
+
+VERSIONS_SQL = f"""
+SELECT source_table, id, change_seq AS from_seq, to_seq, name, created_at
+FROM (SELECT *, lead(change_seq) OVER (PARTITION BY source_table, id ORDER BY change_seq) AS to_seq
+      FROM ({CHANGELOG_SQL}) WHERE kind <> 1 AND id IS NOT NULL)
+WHERE kind <> 3
+"""
+
+
+def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that contradict the ones before them, a sign of lost or repeated events."""
+    return cdc.contradictions(changelog_rows(spark, tables_dir), "change_seq", ["name", "created_at"])
+
+
+AUDIT_SQL = f"""
+WITH l AS (SELECT * FROM ({CHANGELOG_SQL}) WHERE id IS NOT NULL),
+p AS (SELECT l.*, s.kind AS was, s.name AS old_name, s.created_at AS old_created_at
+      FROM l ASOF LEFT JOIN (SELECT * FROM l WHERE kind <> 1) s
+        ON l.source_table = s.source_table AND l.id = s.id AND l.change_seq > s.change_seq)
+SELECT change_seq, kind, source_table, id, problem FROM (
+  SELECT *, CASE
+    WHEN kind = 0 AND was IN (0, 2) THEN 'insert_live'
+    WHEN kind IN (1, 3) AND coalesce(was, 3) = 3 THEN 'absent'
+    WHEN kind IN (1, 3) AND (name IS DISTINCT FROM old_name OR created_at IS DISTINCT FROM old_created_at) THEN 'stale'
+  END AS problem FROM p)
+WHERE problem IS NOT NULL
+"""

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.logs import check_log_lines, first_piece_time, level_of
+from rillet.functions.logs import check_log_lines, first_piece_time, with_level
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
 from rillet.operators import relational, windows
 from rillet.session import use_utc, work_path
+from rillet.sources.partitioned import replace_rows
+from rillet.sources.replay import replay
 from rillet.sources.tables import read_table, stream_table
+from rillet.streaming import ingest
 from rillet.streaming.quarantine import ingest_checked
 
 WINDOW_SECONDS = 5
@@ -107,7 +110,7 @@ FROM t
 def log_level_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The string ``level`` of every line with exactly 11 comma pieces (else null)."""
     lines = _logs(spark, tables_dir).select("line_id", comma_pieces("value").alias("pc"))
-    return lines.where(F.size("pc") == 11).select("line_id", level_of(F.col("pc")).alias("level"))
+    return with_level(lines.where(F.size("pc") == 11), "pc").select("line_id", "level")
 
 
 LEVEL_EXTRACT_SQL = f"SELECT line_id, level FROM ({LOG_CHECKS_SQL}) WHERE len(pc) = 11"
@@ -142,16 +145,19 @@ def log_level_window_counts(spark: SparkSession, tables_dir: str, folder: str |
     )
 
 
-LEVEL_WINDOW_COUNTS_SQL = f"""
+MARKED_LINES_SQL = f"""
 WITH a AS (SELECT line_id, event_time, level FROM ({LOG_CHECKS_SQL}) WHERE reason IS NULL),
 m AS (SELECT *, max(event_time) OVER (ORDER BY line_id
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress,
              to_timestamp((epoch_us(event_time) // 5000000) * 5) AS window_start,
              to_timestamp((epoch_us(event_time) // 5000000) * 5 + 5) AS window_end
       FROM a)
-SELECT level, window_start, window_end, CAST(count(*) AS BIGINT) AS cnt FROM m
-WHERE progress IS NULL OR NOT (window_end <= progress - INTERVAL 5 SECOND)
-GROUP BY ALL
+SELECT *, coalesce(window_end <= progress - INTERVAL 5 SECOND, false) AS late FROM m
+"""
+
+LEVEL_WINDOW_COUNTS_SQL = f"""
+SELECT level, window_start, window_end, CAST(count(*) AS BIGINT) AS cnt
+FROM ({MARKED_LINES_SQL}) WHERE NOT late GROUP BY ALL
 """
 
 
@@ -168,3 +174,59 @@ SELECT host, level, to_timestamp((epoch_us(event_time) // 3600000000) * 3600) AS
        CAST(count(*) AS BIGINT) AS cnt
 FROM ({LOG_CHECKS_SQL}) WHERE reason IS NULL GROUP BY ALL
 """
+
+
+def log_ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in log files as they arrive, two at a time, with a stop after each half."""
+    table = _logs(spark, tables_dir)
+    base = work_path(spark, "log_ingest")
+    incoming, out, checkpoint = f"{base}/incoming", f"{base}/out", f"{base}/checkpoint"
+    for number in replay(table, "line_id", incoming, least=6):
+        if number == 2:
+            ingest.ingest_files(spark, incoming, table.schema, out, checkpoint, max_files_per_trigger=2)
+    ingest.ingest_files(spark, incoming, table.schema, out, checkpoint, max_files_per_trigger=2)
+    return ingest.read_ingested(spark, out).select("line_id", "file_name", "line_no", "value")
+
+
+LOG_INGEST_SQL = r"""
+SELECT line_id, file_name, line_no, value FROM log_lines
+WHERE NOT regexp_full_match(value, '[ \t\n\v\f\r]*')
+"""
+
+
+# Pieces 1 to 6 of a log line.
+PIECE_NAMES = ("host", "pid", "thread", "module", "class", "method")
+LOG_TABLE = (
+    "line_id long, log_date date, event_time timestamp, host string, pid string, thread string, "
+    "module string, class string, method string, level string"
+)
+
+
+def store_log_days(lines: DataFrame, folder: str) -> None:
+    """Add log lines to the typed table ``<folder>/days``, split by UTC day.
+
+    Lines that cannot be typed go to ``<folder>/rejected`` with the reason.  Lines that
+    are stored already are replaced, and days without new lines are not touched.
+    """
+    spark, staged = lines.sparkSession, work_path(lines.sparkSession, "checked_lines")
+    pieces = checked_lines(lines.select("line_id", "value")).withColumn("pieces", comma_pieces("value"))
+    named = {name: F.get("pieces", F.lit(i)) for i, name in enumerate(PIECE_NAMES, start=1)}
+    pieces.withColumns(named | {"log_date": F.to_date("event_time")}).drop("pieces").write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    typed = checked.where("reason is null").select("line_id", "log_date", "event_time", *PIECE_NAMES, "level")
+    replace_rows(typed, f"{folder}/days", "log_date", "line_id")
+    replace_rows(checked.where("reason is not null").select("line_id", "value", "reason"), f"{folder}/rejected", "reason", "line_id")
+
+
+def log_table_by_day(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The typed log table, stored by day and read back."""
+    lines, base = _logs(spark, tables_dir), folder or work_path(spark, "log_table")
+    store_log_days(lines, base)
+    return spark.read.schema(LOG_TABLE).parquet(f"{base}/days")
+
+
+LOG_TABLE_SQL = f"""
+SELECT line_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS log_date, event_time, pc[2] AS host, pc[3] AS pid,
+       pc[4] AS thread, pc[5] AS module, pc[6] AS class, pc[7] AS method, level
+FROM ({LOG_CHECKS_SQL}) WHERE reason IS NULL
+"""

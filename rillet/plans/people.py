@@ -56,8 +56,9 @@ def person_tee_age_28(spark: SparkSession, tables_dir: str) -> DataFrame:
     teed = routing.tee(people, F.col("age") == TEE_AGE, side)
     outputs = F.when(F.col("side").isNotNull(), F.array(F.lit("main"), F.lit("side"))).otherwise(F.array(F.lit("main")))
     path = work_path(spark, "person_tee")
-    routing.write_routes(teed.withColumn("output", F.explode(outputs)), "output", path)
-    return routing.read_routes(spark, path).where("output = 'main'").select("line_id", "name", "age", "side")
+    copied = teed.withColumn("output", F.explode(outputs))
+    routing.write_routes(copied, "output", path)
+    return routing.read_routes(copied, "output", path).where("output = 'main'").select("line_id", "name", "age", "side")
 
 
 PERSONS_VIEW = "persons"

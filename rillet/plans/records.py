@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import utf8_text
 from rillet.operators import aggregates, offsets
-from rillet.session import checkpoint_root, use_utc
+from rillet.session import use_utc, work_path
 from rillet.sources.tables import read_table
 
 KEY = offsets.RECORD_KEY
@@ -74,28 +74,24 @@ FROM topic_records GROUP BY topic, partition
 """
 
 
-def record_offsets_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_offsets_capture(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Half-open offset range per topic partition of one batch of records.
 
-    The matching ledger row (next id, JSON array of ranges, idle partitions
-    with equal bounds) is appended to the ledger that ``saved_ledger`` reads.
+    The matching ledger row (next id, JSON array of ranges, idle partitions with equal
+    bounds) is appended to the files in ``ledger_dir``, a new folder by default.  A
+    caller that captures batch after batch passes the same folder each time.
     """
+    folder = ledger_dir or work_path(spark, "offset_ledger")
+    ledger = _ledger(spark, tables_dir)
+    ledger.limit(0).write.mode("append").parquet(folder)  # makes the folder
     ranges = offsets.capture_offsets(_records(spark, tables_dir))
-    entry = offsets.ledger_entry(ranges, saved_ledger(spark, tables_dir))
-    entry.write.mode("append").parquet(ledger_path(spark))
+    offsets.ledger_entry(ranges, saved_ledger(ledger, folder)).write.mode("append").parquet(folder)
     return ranges
 
 
-def ledger_path(spark: SparkSession) -> str:
-    """Where captured offset ranges are kept from run to run."""
-    return f"{checkpoint_root(spark)}/rillet/offset_ledger"
-
-
-def saved_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table's ledger rows and those that earlier captures appended."""
-    ledger = _ledger(spark, tables_dir)
-    ledger.limit(0).write.mode("append").parquet(ledger_path(spark))  # makes the folder
-    return ledger.unionByName(spark.read.schema(ledger.schema).parquet(ledger_path(spark)))
+def saved_ledger(ledger: DataFrame, ledger_dir: str) -> DataFrame:
+    """The given ledger rows and those that captures appended to ``ledger_dir``."""
+    return ledger.unionByName(ledger.sparkSession.read.schema(ledger.schema).parquet(ledger_dir))
 
 
 CAPTURE_SQL = """
@@ -195,3 +191,60 @@ def record_word_counts_with_offsets(spark: SparkSession, tables_dir: str) -> Dat
     from rillet.streaming.records import word_counts_with_offsets
 
     return word_counts_with_offsets(spark, tables_dir)
+
+
+def message_log_catch_up(spark: SparkSession, tables_dir: str, limit: int = 1_000_000, folder: str | None = None) -> DataFrame:
+    """Catch up on the message log in several runs, each from the ledger rows of the last.
+
+    A batch takes a quarter of the longest backlog, but at most ``limit`` offsets of
+    each topic partition, so that there are several runs of two batches.
+    """
+    from rillet.streaming.catch_up import catch_up
+
+    log, ledger = _records(spark, tables_dir), _ledger(spark, tables_dir)
+    starts = offsets.restore_offsets(ledger)
+    behind = log.join(starts, ["topic", "partition"]).agg(F.max(F.col("offset") + 1 - F.col("start_offset"))).first()[0]
+    quarter = max(1, -(-(behind or 0) // 4))
+    return catch_up(log, ledger, folder or work_path(spark, "log_catch_up"), min(limit, quarter))
+
+
+CATCH_UP_SQL = f"""
+WITH s AS ({RESTORE_SQL}),
+e AS (SELECT topic, partition, max("offset") + 1 AS log_end FROM topic_records GROUP BY ALL),
+b AS (SELECT topic, partition, coalesce(start_offset, log_end) AS start_offset, log_end
+      FROM s FULL JOIN e USING (topic, partition))
+SELECT b.topic, b.partition, start_offset, greatest(start_offset, log_end) AS end_offset,
+       count(DISTINCT r."offset") AS records
+FROM b LEFT JOIN topic_records r
+  ON r.topic = b.topic AND r.partition = b.partition AND r."offset" >= b.start_offset
+GROUP BY ALL
+"""
+
+
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each saved offset lay behind the end of the log at that moment."""
+    return offsets.lag_history(_records(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+LAG_SQL = f"""
+SELECT id, topic, partition, saved_at, until_offset, end_offset, end_offset - until_offset AS lag FROM (
+  SELECT l.id, l.topic, l.partition, o.saved_at, l.until_offset,
+         (SELECT max(r."offset") + 1 FROM topic_records r
+          WHERE r.topic = l.topic AND r.partition = l.partition AND r.timestamp <= o.saved_at) AS end_offset
+  FROM ({LEDGER_RANGES_SQL}) l JOIN offset_ledger o USING (id))
+"""
+
+
+def records_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest value of every key in each topic partition; a null value deletes the key."""
+    newest = F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("r")
+    keyed = _records(spark, tables_dir).where("key is not null").groupBy("topic", "partition", "key").agg(newest)
+    return keyed.select("topic", "partition", "key", "r.*").where("value is not null")
+
+
+LATEST_SQL = """
+SELECT topic, partition, key, r.o AS "offset", r.t AS timestamp, r.v AS value FROM (
+  SELECT topic, partition, key, arg_max({'o': "offset", 't': timestamp, 'v': value}, "offset") AS r
+  FROM topic_records WHERE key IS NOT NULL GROUP BY ALL)
+WHERE r.v IS NOT NULL
+"""

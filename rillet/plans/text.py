@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.pairs import WORD_PAIRS, register_word_pairs
 from rillet.functions.text import SPLIT_MODES, tokens, upper_full, utf8_text
 from rillet.operators import relational, windows
 from rillet.session import use_utc, work_path
 from rillet.sources import sinks
 from rillet.sources.tables import read_table
+from rillet.sources.text import read_lines, read_parted_lines, write_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,8 +26,10 @@ def word_counts(lines: DataFrame, mode: str = "space", text_col: str = "value")
 
 
 def word_count_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case-sensitive count of single-space tokens over all text lines."""
-    return word_counts(_lines(spark, tables_dir))
+    """Case-sensitive count of single-space tokens in the feeds' text files."""
+    folder = work_path(spark, "feed_files")
+    write_lines(_lines(spark, tables_dir), folder)
+    return word_counts(read_lines(spark, folder))
 
 
 # DuckDB form of the single-space token rule, shared by several queries.
@@ -191,3 +195,53 @@ def word_counts_to_text_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 WORD_COUNT_LINES_SQL = f"""
 SELECT '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS line FROM ({WORD_COUNT_SQL})
 """
+
+
+LINES_VIEW = "feed_lines"
+
+
+def word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word follows another in a line, by a table function in SQL."""
+    register_word_pairs(spark)
+    _lines(spark, tables_dir).select("value").createOrReplaceTempView(LINES_VIEW)
+    return spark.sql(
+        f"SELECT p.word, p.next_word, count(*) AS cnt FROM {LINES_VIEW}, LATERAL {WORD_PAIRS}(value) p GROUP BY p.word, p.next_word"
+    )
+
+
+WORD_PAIRS_SQL = """
+SELECT word, next_word, count(*) AS cnt
+FROM (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word
+      FROM (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS w FROM text_lines) WHERE len(w) > 1)
+GROUP BY ALL
+"""
+
+
+def word_weights(lines: DataFrame) -> DataFrame:
+    """Words of ``lines(source, value)`` with their count and how typical they are of the source.
+
+    The weight is the count times the logarithm of all sources to those that have the word.
+    """
+    words = lines.select("source", F.explode(F.split("value", " ")).alias("word")).where("word <> ''")
+    counts = words.groupBy("source", "word").agg(F.count("*").alias("cnt"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("sources"))
+    total = lines.agg(F.count_distinct("source").alias("total"))  # one row
+    weight = F.col("cnt") * F.ln(F.col("total") / F.col("sources"))
+    return counts.join(spread, "word").join(F.broadcast(total)).select("source", "word", "cnt", "sources", weight.alias("weight"))
+
+
+def feed_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's own topics, from text files of which every feed has some."""
+    folder = work_path(spark, "feed_files")
+    write_lines(_lines(spark, tables_dir), folder, "source")
+    return word_weights(read_parted_lines(spark, folder, "source"))
+
+
+WORD_WEIGHTS_SQL = r"""
+WITH l AS (SELECT source, unnest(regexp_split_to_array(value, '\r\n|\r|\n')) AS line FROM text_lines),
+w AS (SELECT source, word, count(*) AS cnt
+      FROM (SELECT source, unnest(string_split(line, ' ')) AS word FROM l) WHERE word <> '' GROUP BY ALL)
+SELECT source, word, cnt, count(*) OVER (PARTITION BY word) AS sources,
+       cnt * ln((SELECT count(DISTINCT source) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM w
+"""

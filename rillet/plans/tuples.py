@@ -37,8 +37,7 @@ def route_by_f0(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = df.select("tuple_id", route.alias("route"), "f0", "f1", "f2")
     path = work_path(spark, "routes")
     routing.write_routes(routed, "route", path)
-    back = routing.read_routes(spark, path)
-    return back.select("tuple_id", F.col("route").cast("string"), "f0", "f1", "f2")
+    return routing.read_routes(routed, "route", path).select("tuple_id", "route", "f0", "f1", "f2")
 
 
 ROUTES_SQL = """

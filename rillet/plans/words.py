@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import aggregates, relational, windows
+from rillet.operators.user_aggregates import FadingSum, aggregate_by_key
 from rillet.session import order_buckets, use_utc
 from rillet.sources.tables import read_table
 
@@ -278,3 +279,22 @@ def word_totals_stateful(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillet.streaming.jobs import word_totals_stateful as stream_job
 
     return stream_job(spark, tables_dir)
+
+
+HALF_LIFE = 24 * 3600 * 1_000_000
+
+
+def trending_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses of each word, an old one counting half as much after every 24 hours."""
+    ticks = _ticks(spark, tables_dir).select("word", F.unix_micros("arrived_at").alias("time"), F.col("n").alias("value"))
+    scores = aggregate_by_key(ticks, "word", FadingSum(HALF_LIFE))
+    now = ticks.agg(F.max("time").alias("now"))  # one row
+    faded = F.col("score") * F.pow(F.lit(0.5), (F.col("now") - F.col("time")) / HALF_LIFE)
+    return scores.join(F.broadcast(now)).select("word", F.timestamp_micros("time").alias("last_seen"), faded.alias("score"))
+
+
+TRENDING_SQL = """
+SELECT word, max(arrived_at) AS last_seen,
+       sum(n * pow(0.5, (epoch_us((SELECT max(arrived_at) FROM word_ticks)) - epoch_us(arrived_at)) / 86400e6)) AS score
+FROM word_ticks GROUP BY word
+"""

@@ -17,6 +17,22 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select("value", F.col("_metadata.file_path").alias("file_name"))
 
 
+def write_lines(lines: DataFrame, folder: str, part_col: str | None = None) -> None:
+    """Write ``value`` as text files, a line feed after each; ``part_col`` gets files of its own."""
+    columns = ["value"] if part_col is None else ["value", part_col]
+    writer = lines.select(*columns).write.option("lineSep", "\n")
+    (writer if part_col is None else writer.partitionBy(part_col)).text(folder)
+
+
+def read_parted_lines(spark: SparkSession, folder: str, part_col: str) -> DataFrame:
+    """One row per line of files split by ``part_col``, as text.
+
+    Lines end at a line feed, a carriage return or both together.
+    """
+    lines = spark.read.schema(f"value string, {part_col} string").text(folder)
+    return lines.fillna("", [part_col])  # an empty name has no folder name of its own
+
+
 def stream_lines(
     spark: SparkSession,
     source_dir: str,

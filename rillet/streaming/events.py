@@ -1,49 +1,94 @@
-"""Event-time window counts as watermarked streams.
+"""Event-time window counts of live streams, each window emitted once when it closes.
 
-Spark advances the watermark once per micro-batch (the largest event time
-seen minus the delay), so on disordered input a stream may admit a few rows
-that the per-row rule of the batch jobs calls late; on ordered input both
-agree.  Append mode emits a window once the watermark passes its end.
+Two queries read the same input.  One keeps the rows that cannot be used, with what
+is wrong, where they can be read.  The other counts the usable ones in windows under a
+watermark: the largest event time of all earlier micro-batches less a delay.  Rows
+whose window ended by then are late and dropped.  A window is emitted when the
+watermark passes its end, and its state is removed.  Both queries keep their place,
+state and watermark under the same folder, so a failed or stopped job goes on there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.logs import check_log_lines
-from rillet.plans.events import valid_events
-from rillet.session import use_utc
-from rillet.sources.tables import stream_table
+from rillet.plans import events, logs
+from rillet.session import use_utc, work_path
+from rillet.sources.replay import replay, stream_files
+from rillet.sources.tables import read_table
 from rillet.streaming import runner
 
 
-def windowed_counts(events: DataFrame, time_col: str, key: str, size_seconds: int,
-                    delay_seconds: int) -> DataFrame:
-    """Counts per key and tumbling event-time window with a watermark."""
+def windowed_counts(rows: DataFrame, key: str, size_seconds: int, delay_seconds: int) -> DataFrame:
+    """Rows per ``key`` and tumbling window of ``event_time`` under a watermark."""
     counted = (
-        events.withWatermark(time_col, f"{delay_seconds} seconds")
-        .groupBy(F.window(time_col, f"{size_seconds} seconds").alias("w"), key)
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        rows.withWatermark("event_time", f"{delay_seconds} seconds")
+        .groupBy(F.window("event_time", f"{size_seconds} seconds").alias("w"), key)
+        .agg(F.count("*").alias("cnt"))
     )
-    return counted.select(key, F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "cnt")
+    return counted.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
+
+
+def count_closed_windows(
+    open_stream: Callable[[], DataFrame],
+    check: Callable[[DataFrame], DataFrame],
+    key: str,
+    folder: str,
+    size_seconds: int = 5,
+    delay_seconds: int = 5,
+    restarts: int = 3,
+    restart_delay_seconds: float = 2.0,
+) -> None:
+    """Take in what is new since the last run with the same ``folder``.
+
+    ``check`` adds ``accepted``, ``event_time`` and ``key``.  Rejected rows go to
+    ``<folder>/rejected`` and closed windows to ``<folder>/windows``, one folder for
+    each micro-batch.  After a failure both queries start again from their
+    checkpoints, up to ``restarts`` times.
+    """
+
+    def start() -> None:
+        rejected = check(open_stream()).where(~F.col("accepted")).drop("accepted")
+        runner.run_stream(rejected, "append", f"{folder}/rejected", f"{folder}/checkpoints/rejected")
+        checked = check(open_stream()).select(F.when(F.col("accepted"), F.struct("event_time", key)).alias("row"))
+        accepted = checked.select(F.explode(F.array_compact(F.array("row"))).alias("row")).select("row.*")
+        counts = windowed_counts(accepted, key, size_seconds, delay_seconds)
+        runner.run_stream(counts, "append", f"{folder}/windows", f"{folder}/checkpoints/windows")
+
+    runner.run_with_restarts(start, restarts, restart_delay_seconds)
+
+
+def closed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that ``count_closed_windows`` has emitted so far."""
+    return spark.read.parquet(f"{folder}/windows").drop("batch")
+
+
+def _count_arrivals(table: DataFrame, order_col: str, check: Callable[[DataFrame], DataFrame], key: str, folder: str) -> DataFrame:
+    """Count the windows of a table whose files arrive in order, with a stop on the way."""
+    spark, incoming = table.sparkSession, f"{folder}/incoming"
+
+    def take_in() -> None:
+        count_closed_windows(lambda: stream_files(spark, incoming, table), check, key, folder)
+
+    for number in replay(table, order_col, incoming):
+        if number == 1:
+            take_in()
+    take_in()
+    return closed_windows(spark, folder)
+
+
+def json_event_window_counts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """JSON events per name in closed 5-second windows; invalid payloads are set aside."""
+    use_utc(spark)
+    table = read_table(spark, tables_dir, "json_events")
+    return _count_arrivals(table, "recv_seq", events.check_arrivals, "name", folder or work_path(spark, "json_event_windows"))
 
 
-def json_event_window_counts_stream(spark: SparkSession, tables_dir: str,
-                                    size_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
-    """Closed windows of JSON event counts from a watermarked stream."""
+def log_level_window_counts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Well-formed log lines per level in closed 5-second windows; malformed lines are quarantined."""
     use_utc(spark)
-    events = valid_events(stream_table(spark, tables_dir, "json_events"))
-    counts = windowed_counts(events, "event_time", "name", size_seconds, delay_seconds)
-    store, checkpoint = runner.new_run_paths(spark, "json_event_windows")
-    runner.run_stream(counts, "append", store, checkpoint)
-    return runner.read_store(spark, store).drop("batch")
-
-
-def log_level_window_counts_stream(spark: SparkSession, source: DataFrame,
-                                   size_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
-    """Level counts per event-time window from a stream of log lines."""
-    checked = check_log_lines(source, "value").where(F.col("reason").isNull())
-    lines = checked.select("event_time", "level")
-    return windowed_counts(lines, "event_time", "level", size_seconds, delay_seconds)
+    table = read_table(spark, tables_dir, "log_lines")
+    return _count_arrivals(table, "line_id", logs.check_arrivals, "level", folder or work_path(spark, "log_level_windows"))

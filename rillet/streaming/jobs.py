@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rillet.operators import aggregates
 from rillet.plans.text import tokens_per_interval
 from rillet.session import order_buckets, use_utc
-from rillet.sources.tables import stream_table
+from rillet.sources.replay import replay, stream_files
+from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import runner
 
 
@@ -68,6 +69,17 @@ def word_totals_stateful(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner.last_batch(spark, store)
 
 
+def word_totals_after_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-word totals of a stream that stops after each arriving file and starts again."""
+    use_utc(spark)
+    ticks = read_table(spark, tables_dir, "word_ticks")
+    store, checkpoint = runner.new_run_paths(spark, "word_totals_restart")
+    incoming = f"{store}-incoming"
+    for _ in replay(ticks, "seq", incoming, least=3):
+        word_totals_stream(spark, stream_files(spark, incoming, ticks), store, checkpoint)
+    return runner.last_batch(spark, store)
+
+
 RUNNING_OUT = "seq long, word string, running_total long"
 RUNNING_STATE = "total long"
 

@@ -30,7 +30,7 @@ def committed_ranges(spark: SparkSession, store: str, before_batch: int) -> Data
     """Offset ranges that earlier batches committed; every offset in them was seen."""
     rows = spark.read.schema(COMMIT_SCHEMA + ", batch bigint").parquet(store)
     return rows.where((F.col("kind") == "range") & (F.col("batch") < before_batch)).select(
-        "topic", "partition", "from_offset", "until_offset"
+        F.col("batch").alias("id"), "topic", "partition", "from_offset", "until_offset"
     )
 
 
@@ -45,11 +45,8 @@ class OffsetCommitter:
         recs = offsets.distinct_records(batch.select(*offsets.RECORD_KEY, "value"))
         if batch_id > 0:
             done = committed_ranges(spark, self.store, batch_id)
-            seen = (
-                (recs["topic"] == done["topic"]) & (recs["partition"] == done["partition"])
-                & recs["offset"].between(done["from_offset"], done["until_offset"] - 1)
-            )
-            recs = recs.join(done, seen, "left_anti")
+            seen = offsets.covering_range(recs.select(*offsets.RECORD_KEY), done).where("id is not null")
+            recs = recs.join(seen, offsets.RECORD_KEY, "left_anti")
         recs = recs.persist()
         words = recs.where(F.col("value").isNotNull()).select(
             F.explode(tokens(utf8_text("value"), "space")).alias("word")
@@ -82,7 +79,7 @@ def run_word_counts_with_offsets(stream: DataFrame, store: str, checkpoint: str)
 
 
 def word_counts_with_offsets(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Run the exactly-once word count over ``topic_records`` and read the totals."""
     use_utc(spark)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rillet.functions.events import parse_json_event, parse_json_events
+from rillet.functions.events import parse_json_events
 from rillet.functions.logs import check_log_lines, first_piece_time
 from rillet.functions.records import parse_person, parse_persons, tuple_line
 from rillet.functions.text import tokens, upper_full, utf8_text
@@ -69,15 +69,22 @@ def test_json_events(spark):
         '{"name":"dev-9","time":',
         '',
         '[1,2]',
+        '{"name":"dev-12","time":1,"x":1,"x":2}',
+        '{"name":"first","time":1,"name":"last","time":2}',
     ]
-    got = [r.e for r in one_col(spark, payloads, "p").select(parse_json_event("p").alias("e")).collect()]
-    assert [(e.name, e.time_ms) if e else None for e in got] == [
+    parsed = parse_json_events(one_col(spark, payloads, "p").withColumn("i", F.monotonically_increasing_id()), "p")
+    got = parsed.orderBy("i").collect()
+    assert [(r.name, r.time_ms) if r.valid else None for r in got] == [
         ("dev-1", 1000), ("dev-2", 2000), ("dev-3", 3000), None, None, None, None, None,
-        None, None, None]
+        None, None, None, ("dev-12", 1), ("last", 2)]
     assert got[0].event_time == dt.datetime(1970, 1, 1, 0, 0, 1)
-    staged = parse_json_events(one_col(spark, payloads, "p").withColumn("i", F.monotonically_increasing_id()), "p")
-    assert [(r.name, r.time_ms) if r.valid else None for r in staged.orderBy("i").collect()] == [
-        (e.name, e.time_ms) if e else None for e in got]
+
+
+def test_json_is_parsed_once(spark):
+    lines = one_col(spark, [GOOD])
+    for df in (check_log_lines(lines, "v"), parse_json_events(lines, "v")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson(") + plan.count("parse_json(") == 1
 
 
 GOOD = '2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{"level":"INFO","p":1,"q":2,"r":3}'
@@ -95,11 +102,12 @@ def test_log_checks(spark):
         "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"q\":2,\"r\":3},",
         "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"q\":2,",
         "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"q\":2,\"r\":",
+        "2026-03-02 07:05:09.325,node-01,1,t,m,c,f,{\"level\":\"INFO\",\"p\":1,\"p\":2,\"r\":3}",
     ]
     got = check_log_lines(one_col(spark, lines).withColumn("i", F.monotonically_increasing_id()), "v")
     got = got.orderBy("i").collect()
     assert [r.reason for r in got] == [None, None, "blank", "arity", "time", "time", "level",
-                                         None, "arity", "level"]
+                                         None, "arity", "level", None]
     assert got[0].event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 325000)
     assert got[1].event_time == dt.datetime(2026, 3, 2, 7, 5, 9, 5000)
     assert got[1].level == "Error" and got[0].host == "node-01"

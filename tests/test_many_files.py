@@ -84,10 +84,13 @@ def test_long_line_of_delimiters_splits_quickly(spark):
 
 
 def test_ledger_grows_from_run_to_run(spark, sf001):
-    before = records.saved_ledger(spark, sf001).agg({"id": "max"}).first()[0]
+    folder = work_path(spark, "captured")
+    given = spark.read.parquet(f"{sf001}/offset_ledger.parquet")
+    before = given.agg({"id": "max"}).first()[0]
     for _ in range(2):
-        records.record_offsets_capture(spark, sf001)
-    ledger = records.saved_ledger(spark, sf001)
+        records.record_offsets_capture(spark, sf001, folder)
+    records.record_offsets_capture(spark, sf001)  # another caller's ledger
+    ledger = records.saved_ledger(given, folder)
     assert ledger.agg({"id": "max"}).first()[0] == before + 2
     newest = ledger.where(f"id = {before + 2}")
     captured = offsets.capture_offsets(spark.read.parquet(f"{sf001}/topic_records.parquet"))

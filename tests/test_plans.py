@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import pytest
+import os
 
+import pyarrow.parquet as pq
+import pytest
 from compare import assert_same
+
 from rillet.plans import catalog, changes, commerce, events, logs, people, records, text, tuples, words
+from rillet.streaming import events as streamed_events
+from rillet.streaming import jobs
 
 CASES = [
     (events.json_events_parse, events.JSON_PARSE_SQL),
@@ -80,6 +85,23 @@ CASES = [
     (words.filter_by_shared_word_set, words.SHARED_WORDS_SQL),
     (words.first_tick, words.FIRST_TICK_SQL),
     (words.total_n_metric, words.TOTAL_N_SQL),
+    (words.trending_word_scores, words.TRENDING_SQL),
+    (jobs.word_totals_after_restart, words.WORD_TOTALS_SQL),
+    (text.word_pair_counts, text.WORD_PAIRS_SQL),
+    (text.feed_word_weights, text.WORD_WEIGHTS_SQL),
+    (records.message_log_catch_up, records.CATCH_UP_SQL),
+    (records.consumer_lag_history, records.LAG_SQL),
+    (records.records_latest_per_key, records.LATEST_SQL),
+    (changes.row_version_history, changes.VERSIONS_SQL),
+    (changes.change_feed_audit, changes.AUDIT_SQL),
+    (logs.log_ingest_incremental, logs.LOG_INGEST_SQL),
+    (logs.log_table_by_day, logs.LOG_TABLE_SQL),
+]
+WITHOUT_SQL = [
+    records.records_resume_from_ledger, text.text_and_record_lines_union, people.person_tee_age_28,
+    tuples.sample_tuples_half, catalog.table_schema_listing, catalog.custom_source_rows,
+    records.record_word_counts_with_offsets, events.event_delay_quantiles,
+    streamed_events.json_event_window_counts_stream, streamed_events.log_level_window_counts_stream,
 ]
 
 
@@ -93,15 +115,30 @@ def test_job_matches_sql_on_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize("job", [
-    records.records_resume_from_ledger, text.text_and_record_lines_union, people.person_tee_age_28,
-    tuples.sample_tuples_half, catalog.table_schema_listing, catalog.custom_source_rows,
-    records.record_word_counts_with_offsets,
-], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", WITHOUT_SQL, ids=lambda f: f.__name__)
 def test_job_returns_rows_on_odd_tables(spark, odd, job):
     assert job(spark, odd).count() > 0
 
 
+@pytest.fixture(scope="module")
+def empty(sf001, tmp_path_factory) -> str:
+    """All tables without their rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in os.listdir(sf001):
+        pq.write_table(pq.read_schema(f"{sf001}/{name}").empty_table(), folder / name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_empty_tables(spark, empty, job, sql):
+    assert_same(job(spark, empty), sql, empty)
+
+
+@pytest.mark.parametrize("job", WITHOUT_SQL, ids=lambda f: f.__name__)
+def test_job_runs_on_empty_tables(spark, empty, job):
+    job(spark, empty).collect()
+
+
 def test_delay_quantiles_have_the_right_ranks(spark, sf001):
     delays = {}
     valid = events.valid_events(spark.read.parquet(f"{sf001}/json_events.parquet"))

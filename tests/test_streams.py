@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
-from rillet.plans import events
+import pytest
+from compare import duck_rows, spark_rows
+
+from rillet.plans import events, logs
+from rillet.session import work_path
+from rillet.sources.replay import stream_files
 from rillet.sources.text import read_lines, stream_lines
 from rillet.streaming import runner
-from rillet.streaming.events import json_event_window_counts_stream
+from rillet.streaming.events import (
+    closed_windows,
+    count_closed_windows,
+    json_event_window_counts_stream,
+    log_level_window_counts_stream,
+)
 
 
 def test_read_lines_keeps_carriage_returns(spark):
@@ -29,15 +40,48 @@ def test_stream_lines_skips_blank_lines(spark):
     assert sorted(r.value for r in runner.read_store(spark, store).collect()) == ["a b", "c"]
 
 
-def test_watermarked_stream_counts_every_row_of_first_batch(spark, sf001):
-    # In a single micro-batch nothing is late yet, so each emitted window holds
-    # both the rows the per-row rule counts and the ones it calls late.
-    stream = {(r.name, r.window_start): r.cnt for r in json_event_window_counts_stream(spark, sf001).collect()}
-    counted = {(r.name, r.window_start): r.cnt for r in events.json_event_window_counts(spark, sf001).collect()}
-    late = {(r.name, r.window_start): r.late_cnt for r in events.late_event_report(spark, sf001).collect()}
-    assert stream
-    for key, cnt in stream.items():
-        assert cnt == counted.get(key, 0) + late.get(key, 0)
+@pytest.mark.parametrize("job,marked,rejects,key", [
+    (json_event_window_counts_stream, events.MARKED_EVENTS_SQL, "SELECT recv_seq FROM json_events ANTI JOIN ({valid}) v USING (recv_seq)", "name"),
+    (log_level_window_counts_stream, logs.MARKED_LINES_SQL, "SELECT line_id FROM ({checks}) WHERE reason <> 'blank'", "level"),
+], ids=["events", "logs"])
+def test_watermarked_windows_close_once(spark, sf001, job, marked, rejects, key):
+    """Over several batches and a stop, each closed window comes once and holds what is not late."""
+    folder = work_path(spark, "closed_windows")
+    rows = job(spark, sf001, folder)
+    assert spark.read.parquet(f"{folder}/windows").select("batch").distinct().count() >= 3
+    got = {r[:2]: r[3] for r in spark_rows(rows)}
+    assert len(got) == rows.count()
+    sums = duck_rows(f"""
+        WITH m AS ({marked}) SELECT {key}, window_start, count(*) FILTER (NOT late), count(*) FROM m
+        WHERE window_end <= (SELECT max(event_time) FROM m) - INTERVAL 5 SECOND GROUP BY ALL""", sf001)
+    bounds = {row[:2]: row[2:] for row in sums}
+    assert {k for k, (in_time, _) in bounds.items() if in_time} <= set(got) <= set(bounds)
+    assert all(bounds[k][0] <= cnt <= bounds[k][1] for k, cnt in got.items())
+    kept = spark.read.parquet(f"{folder}/rejected")
+    want = duck_rows(rejects.format(valid=events.VALID_EVENTS_SQL, checks=logs.LOG_CHECKS_SQL), sf001)
+    assert sorted(spark_rows(kept.select(kept.columns[0]))) == sorted(want)
+
+
+def test_watermarked_windows_survive_failures(spark):
+    """A made-up failure between two files changes nothing; rows that are late by then are dropped."""
+    folder = work_path(spark, "failing_windows")
+    schema = "seq int, event_time timestamp, name string, accepted boolean"
+    seconds = [[1, 2, 7], [30, 3, 31], [4, 12, 60], [90]]
+    like = spark.createDataFrame([], schema)
+    failures = iter([False, False, True, False, True])
+
+    def open_stream():
+        if next(failures, False):
+            raise OSError("made-up failure of the store")
+        return stream_files(spark, f"{folder}/in", like)
+
+    for i, batch in enumerate(seconds):
+        rows = [(i, dt.datetime(2026, 3, 2, 0, s // 60, s % 60), "a", True) for s in batch] + [(i, None, None, False)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        count_closed_windows(open_stream, lambda df: df, "name", folder, restart_delay_seconds=0)
+    got = sorted((r.window_start.minute * 60 + r.window_start.second, r.cnt) for r in closed_windows(spark, folder).collect())
+    assert got == [(0, 3), (5, 1), (30, 2), (60, 1)]
+    assert spark.read.parquet(f"{folder}/rejected").count() == 4
 
 
 def test_running_totals_streams_over_several_batches(spark, sf001):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 
 import pytest
@@ -14,6 +15,7 @@ from rillet.session import work_path
 from rillet.sources.kafka import resume_options
 from rillet.sources.tables import stream_table
 from rillet.streaming import changes
+from rillet.streaming.keyed_table import KeyedTable
 from rillet.streaming.quarantine import ingest_checked
 
 
@@ -44,6 +46,77 @@ def test_batches_merge_into_stored_targets(spark, seed):
     assert sorted(got) == sorted(want)
 
 
+def versions_model(rows):
+    """Versions and contradictions of changes taken one by one."""
+    live, ended, problems = {}, [], []
+    for seq, _, op, before, after in rows:
+        images = {"c": [(0, after)], "d": [(3, before)]}.get(op)
+        if images is None:
+            same = (before and before[0]) == (after and after[0])
+            images = [(1, before), (2, after)] if same else [(3, before), (0, after)]
+        for kind, image in images:
+            if image is None or image[0] is None:
+                continue
+            old = live.get(image[0])
+            if kind == 0 and old:
+                problems.append((seq, kind, image[0], "insert_live"))
+            elif kind in (1, 3) and old is None:
+                problems.append((seq, kind, image[0], "absent"))
+            elif kind in (1, 3) and old[1:] != image[1:]:
+                problems.append((seq, kind, image[0], "stale"))
+            if kind == 1:
+                continue
+            if old:
+                ended.append((image[0], old[0], seq, *old[1:]))
+            live[image[0]] = None if kind == 3 else (seq, *image[1:])
+    return sorted(ended + [(i, v[0], None, *v[1:]) for i, v in live.items() if v], key=str), sorted(problems)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_late_and_repeated_changes_leave_the_same_history(spark, seed):
+    rows = random_changes(seed)
+    want, problems = versions_model(rows)
+    writer = changes.TargetWriter(work_path(spark, "versions"), None, changes.merge_history, tuple(cdc.ROW_KEY))
+    for batch_id, batch in [(0, rows[30:50]), (1, rows[:20]), (2, rows[10:35]), (2, rows[10:35]), (3, []), (4, rows[45:])]:
+        writer(spark.createDataFrame(batch, CHANGE_SCHEMA), batch_id)
+    versions = changes.read_target(spark, writer.target).where(f"kind <> {cdc.DELETE}")
+    got = versions.select("id", "from_seq", "to_seq", "name", "created_at").collect()
+    assert sorted(map(tuple, got), key=str) == want
+    log = cdc.changelog(spark.createDataFrame(rows, CHANGE_SCHEMA))
+    found = cdc.contradictions(log, "change_seq", ["name", "created_at"]).drop("source_table").collect()
+    assert sorted(map(tuple, found)) == problems
+
+
+def test_batches_rewrite_only_the_parts_they_touch(spark):
+    table = KeyedTable(spark, work_path(spark, "parts"), ["id"], parts=8)
+
+    def add(stored, rows):
+        return rows if stored is None else stored.unionByName(rows)
+
+    table.merge(spark.range(100), 0, add)
+    table.merge(spark.range(100, 101), 1, add)
+    table.merge(spark.range(100, 101), 1, add)
+    written = spark.read.parquet(f"{table.path}/commits")
+    assert written.where("batch = 0").count() == 8 and written.where("batch = 1").count() == 1
+    assert sorted(r.id for r in table.read().collect()) == list(range(101))
+    table.merge(spark.range(101), 2, lambda stored, rows: rows.limit(0))
+    assert table.read().count() == 0
+
+
+def test_log_days_are_replaced_not_doubled(spark):
+    def line(i, day, level):
+        return (i, f'2026-03-0{day} 07:05:09.325,n,1,t,m,,f,{{"level":"{level}","p":1,"q":2,"r":3}}')
+
+    folder, schema = work_path(spark, "log_days"), "line_id long, value string"
+    logs.store_log_days(spark.createDataFrame([line(1, 2, "A"), line(2, 3, "B"), (3, "bad"), (4, " ")], schema), folder)
+    untouched = sorted(os.listdir(f"{folder}/days/log_date=2026-03-02"))
+    logs.store_log_days(spark.createDataFrame([line(2, 3, "C"), line(5, 3, "D"), (3, "bad")], schema), folder)
+    days = spark.read.parquet(f"{folder}/days")
+    assert sorted((r.line_id, r.level, r["class"]) for r in days.collect()) == [(1, "A", ""), (2, "C", ""), (5, "D", "")]
+    assert sorted(os.listdir(f"{folder}/days/log_date=2026-03-02")) == untouched
+    assert sorted((r.line_id, r.reason) for r in spark.read.parquet(f"{folder}/rejected").collect()) == [(3, "arity"), (4, "blank")]
+
+
 def test_lost_target_is_an_error(spark):
     writer = changes.TargetWriter(work_path(spark, "lost"), "user", changes.merge_users)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
