@@ -1,7 +1,7 @@
 """URL filtering with a tree of path templates for each host.
 
-Segments that vary become wildcards, sibling branches that behave alike are
-merged, and a template is rejected when the share of blocked pages among those
+Segments that vary become wildcards, sibling branches whose labelled pages do not
+differ by a statistical test are merged, and a template is rejected when the share of blocked pages among those
 with a known verdict is high.  The share is smoothed with that of the same
 template on all hosts, so that few known pages decide little.  All steps are
 DataFrame operations.
@@ -40,57 +40,79 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found, verdict
 
 
-def _wildcards(paths: DataFrame, depth: int, rare: float) -> DataFrame:
-    """Add ``template``: per host, segments that are rare among their siblings as ``*``."""
-    segments = F.filter(F.split("shape", "/"), lambda s: s != "")
-    level = paths.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for n in range(1, depth + 1):
-        level = level.withColumn("segment", F.coalesce(F.try_element_at("segments", F.lit(n)), F.lit("")))
-        own = level.groupBy("host", "template", "segment").agg(F.sum("pages").alias("own"))
-        siblings = own.groupBy("host", "template").agg(F.sum("own").alias("siblings"))
+def _wildcards(paths: DataFrame, rare: float) -> DataFrame:
+    """Add ``template``: per host, segments that are rare among their siblings as ``*``.
+
+    The tree grows level by level, each written before the next.  A path leaves when it
+    ends, or when no other one shares its template so far: then all its further segments
+    are as common as they can be and stay.
+    """
+    rest = F.filter(F.split("shape", "/"), lambda s: s != "")
+    level, done = paths.withColumn("rest", rest).withColumn("template", F.lit("")), None
+    while True:
+        level = level.withColumn("segment", F.coalesce(F.get("rest", F.lit(0)), F.lit("")))
+        own = level.groupBy("host", "template", "segment").agg(F.sum("pages").alias("own"), F.count("*").alias("shapes"))
+        siblings = own.groupBy("host", "template").agg(F.sum("own").alias("siblings"), (F.sum("shapes") == 1).alias("alone"))
         names = own.join(siblings, ["host", "template"]).select(
-            "host", "template", "segment", F.when(F.col("own") < rare * F.col("siblings"), "*").otherwise(F.col("segment")).alias("name")
+            "host", "template", "segment", "alone", F.when(F.col("own") < rare * F.col("siblings"), "*").otherwise(F.col("segment")).alias("name")
+        )
+        added = F.when(F.col("alone"), F.col("rest")).when(F.col("segment") == "", F.array().cast("array<string>")).otherwise(F.array("name"))
+        placed = level.join(names, ["host", "template", "segment"]).select(
+            *paths.columns, F.slice("rest", 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest"),
+            F.concat("template", F.array_join(F.transform(added, lambda s: F.concat(F.lit("/"), s)), "")).alias("template"),
+            (F.col("alone") | (F.col("segment") == "")).alias("ends"),
         )
-        level = level.join(names, ["host", "template", "segment"])
-        level = level.withColumn("template", F.when(F.col("segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), "name"))).drop("segment", "name")
-    longer = F.size("segments") > depth
-    return level.withColumn("template", F.when(longer, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        placed = settle(placed, "url-level")
+        ended = placed.where("ends").select(*paths.columns, "template")
+        done = ended if done is None else done.union(ended)
+        level = placed.where("not ends").drop("ends")
+        if level.isEmpty():
+            return done
 
 
 def _smoothed(blocked: Column, known: Column, prior: Column, weight: float) -> Column:
     return (blocked + weight * prior) / (known + weight)
 
 
-def template_purity(paths: DataFrame, depth: int, rare: float, weight: float) -> DataFrame:
+def _like_siblings(known: Column, blocked: Column, all_known: Column, all_blocked: Column) -> Column:
+    """Whether a branch's blocked share fits that of its siblings, by a two-proportion test at 5%."""
+    others, share = all_known - known, all_blocked / all_known
+    error = F.sqrt(share * (1 - share) * (1 / known + 1 / others))
+    gap = F.abs(blocked / known - (all_blocked - blocked) / others)
+    return F.when((known > 0) & (others > 0), gap <= 1.96 * error).otherwise(False)
+
+
+def template_purity(paths: DataFrame, rare: float, weight: float) -> DataFrame:
     """Blocked share of each ``host, shape`` from ``pages, known, blocked`` of all."""
-    placed = settle(_wildcards(paths, depth, rare), "url-templates")
+    placed = settle(_wildcards(paths, rare), "url-templates")
     sums = [F.sum(c).alias(c) for c in ("known", "blocked")]
     overall = placed.agg(*sums).first()
     prior = (overall.blocked or 0) / max(1, overall.known or 0)
     everywhere = placed.groupBy("template").agg(*sums).select(
         "template", _smoothed(F.col("blocked"), F.col("known"), F.lit(prior), weight).alias("elsewhere")
     )
-    templates = placed.groupBy("host", "template").agg(*sums).join(everywhere, "template")
-    parent = F.regexp_replace("template", r"/[^/]*$", "")
-    own = _smoothed(F.col("blocked"), F.col("known"), F.col("elsewhere"), weight)
-    branches = templates.withColumn("parent", parent).withColumn("alike", F.round(4 * own))
-    merged = branches.groupBy("host", "parent", "alike").agg(*sums, F.avg("elsewhere").alias("elsewhere")).select(
-        "host", "parent", "alike", _smoothed(F.col("blocked"), F.col("known"), F.col("elsewhere"), weight).alias("purity")
+    branches = placed.groupBy("host", "template").agg(*sums).join(everywhere, "template")
+    branches = branches.withColumn("parent", F.regexp_replace("template", r"/[^/]*$", ""))
+    family = branches.groupBy("host", "parent").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
+    alike = _like_siblings(*map(F.col, ("known", "blocked", "all_known", "all_blocked")))
+    branches = branches.join(family, ["host", "parent"]).withColumn("branch", F.when(alike, "").otherwise(F.col("template")))
+    merged = branches.groupBy("host", "parent", "branch").agg(*sums, F.avg("elsewhere").alias("elsewhere")).select(
+        "host", "parent", "branch", _smoothed(F.col("blocked"), F.col("known"), F.col("elsewhere"), weight).alias("purity")
     )
-    judged = branches.join(merged, ["host", "parent", "alike"]).select("host", "template", "purity")
+    judged = branches.join(merged, ["host", "parent", "branch"]).select("host", "template", "purity")
     return placed.join(judged, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], depth: int = 4, rare: float = 0.02, weight: float = 4.0, reject: float = 0.5
+    pages: DataFrame, rules: Sequence[tuple[str, str]], rare: float = 0.02, weight: float = 4.0, reject: float = 0.5
 ) -> DataFrame:
     """Allow or block each page by rule, else by its URL's template.
 
     ``pages`` needs ``page_id`` and ``url``.  Returns ``page_id, host, path,
     rule, template, verdict``.  The pages that a rule decides are the labelled
     ones from which the templates learn.  Segments with a digit are variable
-    from the start; below ``depth`` levels a template ends in ``**``.  URLs
-    that are null or lack ``://`` share the template of the empty host.
+    from the start.  URLs that are null or lack ``://`` share the template of
+    the empty host.
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -100,7 +122,7 @@ def judge_urls(
     paths = parsed.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("known"), F.count_if(F.col("ruled") == "block").alias("blocked")
     )
-    found = settle(template_purity(paths, depth, rare, weight), "url-verdicts")
+    found = settle(template_purity(paths, rare, weight), "url-verdicts")
     by_template = F.when(F.col("purity") >= reject, "block").otherwise("allow")
     return parsed.join(found, ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule", "template", F.coalesce("ruled", by_template).alias("verdict")
