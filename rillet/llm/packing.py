@@ -9,6 +9,7 @@ anew.  What is left open at the end of all partitions is merged at last.
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -26,14 +27,32 @@ from rillet.llm.words import text_slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _MERGED = 1 << 62
+# White space as SPLIT has it.  A long run is one piece of its own, less the last character before a word.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
+def _encodings(ranks: bytes, added: tuple[tuple[str, int], ...]):
+    """The tokeniser, and one with the same vocabulary that takes white space as a single piece."""
     import tiktoken
 
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=dict(added))
+    tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return [tiktoken.Encoding("bpe", pat_str=split, mergeable_ranks=tokens, special_tokens=dict(added)) for split in (SPLIT, r"\s+")]
+
+
+def encode(text: str, ranks: bytes, added: tuple[tuple[str, int], ...]) -> list[int]:
+    """Token ids of a text.
+
+    The look-ahead in ``SPLIT`` fails on runs of very many spaces, so these are cut out
+    at the place where it would split them.
+    """
+    words, spaces = _encodings(ranks, added)
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        ids += words.encode(text[start : run.start()], allowed_special="all")
+        start = run.end() - (run.end() < len(text))
+        ids += spaces.encode(text[run.start() : start])
+    return ids + words.encode(text[start:], allowed_special="all")
 
 
 class Windows:
@@ -95,11 +114,10 @@ def pack(
     whole = tuple(added.items())
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(spread.value, whole)
         windows = Windows(length, open_windows, TaskContext.get().partitionId() << 32)
         for batch in text_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or "", spread.value, whole), end_id], "<u4")
                 windows.place(doc_id, ids, 0, len(ids))
             yield windows.rows()
         yield windows.rows(open_too=True)
