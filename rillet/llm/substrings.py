@@ -102,37 +102,46 @@ def repeated_windows(docs: DataFrame, window: int, seed: int = 5) -> DataFrame:
     return settle(copies.union(repeats.select("doc_id", F.lit(False), "starts")), "repeats")
 
 
+def _spans(text: bytes, gone: np.ndarray) -> list[tuple[int, int]]:
+    """Byte ranges from each run of removed words up to the next word that stays."""
+    space = np.isin(np.frombuffer(b" " + text, np.uint8), (32, 9, 10, 11, 12, 13))
+    starts = np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(text))
+    turns = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False]))))
+    return list(zip(starts[turns[::2]].tolist(), starts[turns[1::2]].tolist()))
+
+
 def _cutter(window: int):
-    @F.pandas_udf("kept string, n_words long, n_removed long")
+    @F.pandas_udf("kept string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>")
     def cut(texts: pd.Series, whole: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, all_words, at in zip(texts, whole, starts):
-            words = (text or "").encode().split()
+            data = (text or "").encode()
+            words, spans = data.split(), []
             count = len(words)
-            if all_words:
-                words = []
-            elif at is not None:
+            if all_words or at is not None:
                 edges = np.zeros(count + 1, np.int64)
-                np.add.at(edges, at, 1)
-                np.add.at(edges, np.asarray(at) + window, -1)
-                words = [w for w, covered in zip(words, np.cumsum(edges)) if not covered]
-            rows.append((b" ".join(words).decode(), count, count - len(words)))
-        return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
+                np.add.at(edges, [0] if all_words else at, 1)
+                np.add.at(edges, [count] if all_words else np.asarray(at) + window, -1)
+                gone = np.cumsum(edges)[:-1] > 0
+                words, spans = [w for w, covered in zip(words, gone) if not covered], _spans(data, gone)
+            rows.append((b" ".join(words).decode(), count, count - len(words), spans))
+        return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed", "spans"])
 
     return cut
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = 5) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = 5, into: str = "passages") -> DataFrame:
     """Remove every word covered by a window that an earlier document also has.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are kept as they are.
-    Adds the struct ``passages`` with ``kept`` (the words that stay, joined by
-    one space), ``n_words`` and ``n_removed``.  Texts are compared as given,
-    not as they are after the removal, so the order of work has no influence.
-    Null and blank texts have no words.  Rows that share a ``doc_id`` count as
-    one document and do not repeat each other.
+    Adds the struct ``into`` (replacing a column of that name) with ``kept`` (the words
+    that stay, joined by one space), ``n_words``, ``n_removed`` and ``spans``, the byte
+    ranges to cut from the UTF-8 text where its white space should stay.  Texts are
+    compared as given, not as they are after the removal, so the order of work has no
+    influence.  Null and blank texts have no words.  Rows that share a ``doc_id`` count
+    as one document and do not repeat each other.
     """
     marks = repeated_windows(docs, window, seed).toDF("_passage_doc", "_passage_whole", "_passage_starts")
-    found = docs.drop("passages").join(marks, F.col("doc_id") == F.col("_passage_doc"), "left")
+    found = docs.drop(into).join(marks, F.col("doc_id") == F.col("_passage_doc"), "left")
     cut = _cutter(window)("text", "_passage_whole", "_passage_starts")
-    return found.withColumn("passages", cut).drop(*marks.columns)
+    return found.withColumn(into, cut).drop(*marks.columns)

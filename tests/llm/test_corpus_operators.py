@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm import languages, minhash, mixing, multi_index, packing, substrings, suffixes, toxicity, url_templates, vantage
 from rillet.llm.components import connected_components
+from rillet.llm.decontamination import without_spans
 from rillet.llm.queries import URL_RULES, added_tokens, byte_pair_ranks, word_count
 from rillet.llm.storage import settle
 
@@ -126,6 +127,41 @@ def test_packing_restores_every_document(spark, docs, texts):
     assert max(lengths) <= 256 and sum(n < 256 for n in lengths) <= 1
 
 
+def test_long_white_space_has_the_same_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks, added = byte_pair_ranks(), tuple(added_tokens().items())
+    for text in (" " * 1_200_000, "a" + " " * 5000 + "b\n" + "\n" * 3000 + "\t" * 1500, "x" + "\n " * 2000 + "\u3000" * 1200 + "!<|endoftext|>" + " " * 1001):
+        assert packing.encode(text, ranks, added) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_planted_passages_go_and_clean_texts_stay(spark):
+    """Made-up passages of 60 words: the longer ones reach 400 bytes and go, the short ones stay."""
+    rng = random.Random(3)
+
+    def words(count, size):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=size)) for _ in range(count))
+
+    long, short = words(60, 8), words(60, 4)
+    assert len(long) > 400 > len(short)
+    texts = [words(80, 6) + " " + (long, short, "")[i % 3] + " " + words(80, 6) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in suffixes.remove_repeated_strings(docs, 400).collect():
+        if r.doc_id % 3:
+            assert r.n_removed == 0 and bytes(r.kept).decode() == texts[r.doc_id]
+        else:
+            assert r.n_removed >= len(long) and long not in bytes(r.kept).decode()
+
+
+def test_passages_are_cut_from_formatted_text(spark):
+    shared = " ".join(f"w{i}" for i in range(60))
+    texts = {1: f"head\n    {shared}\n\tend", 2: f"def f():\n    return 1\n\n{shared}\n\tnext  line", 3: f" {shared}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substrings.remove_repeated_passages(docs, 50).withColumn("text", without_spans(F.col("text"), F.col("passages.spans"))).collect()}
+    assert got == {1: texts[1], 2: "def f():\n    return 1\n\nnext  line", 3: " "}
+
+
 def test_mixing_meets_the_targets(spark):
     rows = [(i, 1 + i * 37 % 90, [None if i % 4 == 0 else "abc"[i % 4 - 1]]) for i in range(3000)] + [(9999, 0, ["empty"])]
     sized = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
@@ -205,6 +241,23 @@ def test_url_rules_and_templates(spark):
     assert got[200].rule is None and got[200].verdict == "block" and got[200].template == "/fr/*"
 
 
+def test_deep_url_templates_have_verdicts_of_their_own(spark):
+    deep = "/a/b/c/d/e/f"
+    urls = [f"http://x.net{deep}/{kind}/{i}" for kind in ("fr", "de") for i in range(30)] + ["http://x.net" + "/s" * 3000]
+    rules = [("block", "y.net/"), *((("block", "allow")[kind == "de"], f"x.net{deep}/{kind}/1") for kind in ("fr", "de"))]
+    got = {r.path: r for r in url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).collect()}
+    assert got[f"{deep}/fr/7"].verdict == "block" and got[f"{deep}/de/7"].verdict == "allow"
+    assert got[f"{deep}/fr/7"].template == f"{deep}/fr/*" and got["/s" * 3000].template == "/*" + "/s" * 2999
+
+
+def test_branches_merge_unless_their_counts_differ(spark):
+    """Of made-up siblings, b and c fit each other, d stands apart; e has no labels and stays alone."""
+    paths = [("h", "/a/b", 100, 40, 15), ("h", "/a/c", 100, 40, 17), ("h", "/a/d", 100, 40, 40), ("h", "/a/e", 100, 0, 0)]
+    frame = spark.createDataFrame(paths, "host string, shape string, pages long, known long, blocked long")
+    got = {r.shape[-1]: r.purity for r in url_templates.template_purity(frame, 0.02, 4.0).collect()}
+    assert got["d"] > 0.9 and got["b"] < 0.5 and got["c"] < 0.5
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(3)
@@ -312,9 +365,10 @@ def test_pipeline_on_odd_documents(spark, docs):
     import corpus_pipeline
 
     stages = corpus_pipeline.STAGES
-    kept = docs.drop("component_id", "key")
+    kept = docs.withColumns({"copies": F.lit("x"), "copy": F.lit(7), "passages": F.lit("p")})
     for _, stage in stages[:-1]:
         columns = kept.columns
         kept = settle(stage(spark, kept, ""), "stage")
         assert kept.columns == columns and kept.count() > 0
+        assert kept.select("copies", "copy", "passages").distinct().collect() == [("x", 7, "p")]
     assert stages[-1][1](spark, kept, "").count() >= kept.count()
