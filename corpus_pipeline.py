@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import languages, minhash, mixing, packing, queries, substrings
+from rillet.llm.decontamination import without_spans
 from rillet.llm.storage import settle
 from rillet.sources.tables import read_table
 
@@ -33,25 +34,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has.
 
-    Documents without such passages keep their text to the letter; those of
-    which nothing stays are dropped.
+    Everything else stays to the letter, line breaks and indentation included.
+    Documents of which no word stays are dropped.
     """
-    found = substrings.remove_repeated_passages(docs, window=50)
-    text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(F.col("passages.kept"))
-    return (
-        found.where("passages.n_removed = 0 or passages.kept <> ''")
-        .withColumn("n_chars", F.when(F.col("passages.n_removed") == 0, F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType))
-        .withColumn("text", text)
-        .select(docs.columns)
-    )
+    found = substrings.remove_repeated_passages(docs, window=50, into="_passages")
+    cut, spans = F.col("_passages.n_removed") > 0, F.col("_passages.spans")
+    text = F.when(cut, without_spans(F.col("text"), spans)).otherwise(F.col("text"))
+    n_chars = F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    kept = found.where("_passages.n_removed = 0 or _passages.n_removed < _passages.n_words")
+    return kept.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their weights."""
     sized = docs.select("doc_id", queries.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
-    copies = mixing.mix_sources(sized).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    taken = mixing.mix_sources(sized).where("copies > 0").select("doc_id", F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("_copies"))
+    return docs.join(taken, "doc_id").withColumn("_copy", F.explode("_copies")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
