@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.storage import small_batches
-from rillet.llm.words import text_slices, utf8_texts
+from rillet.llm.words import SMALL_SLICE, text_slices, utf8_texts
 
 _FEATURES = 1 << 16
 _BLOCK_WORDS = 1 << 15
@@ -55,7 +55,7 @@ def fit(docs: DataFrame, sample: int = 4000) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             for lang, text in zip(batch["lang"].to_pylist(), utf8_texts(batch["text"])):
                 found = np.bincount(_trigrams([text])[1], minlength=_FEATURES)
                 sums[lang] = sums.get(lang, 0) + found
@@ -125,7 +125,7 @@ def language_shares(text: Column, model: LanguageModel, penalty: float = 2.0) ->
     @F.arrow_udf("array<struct<lang:string,share:double>>")
     def infer(column: pa.Array) -> pa.Array:
         rows = []
-        for part in text_slices([pa.RecordBatch.from_arrays([column], ["text"])]):
+        for part in text_slices([pa.RecordBatch.from_arrays([column], ["text"])], limit=SMALL_SLICE):
             texts = part["text"].to_pylist()
             shares = mixtures(utf8_texts(part["text"]), model, penalty)
             for text, row in zip(texts, shares):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
 from rillet.llm.storage import settle, small_batches
-from rillet.llm.words import grams, list_column, mix, powers, text_slices, utf8_texts, word_hashes
+from rillet.llm.words import SMALL_SLICE, grams, list_column, mix, powers, text_slices, utf8_texts, word_hashes
 
 # 64-bit words of a set's parity sketch.
 SKETCH = 16
@@ -60,7 +60,7 @@ def index_keys(shingles: np.ndarray, chunks: int, width: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, shingle: int, chunks: int, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             sets = shingle_sets(utf8_texts(batch["text"]), shingle)
             keys = [index_keys(x, chunks, width) for x in sets if len(x)]
             offsets = np.cumsum([0] + [chunks * width * bool(len(x)) for x in sets])
@@ -89,7 +89,7 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SMALL_SLICE):
             sets = shingle_sets(utf8_texts(batch["text"]), shingle)
             offsets = np.cumsum([0] + [len(x) for x in sets])
             yield pa.RecordBatch.from_arrays(

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 _SPACE = re.compile(rb"[ \t-\r]")
 _BLOCK_BYTES = 1 << 20
+# Bytes of text at a time where several arrays are as long as the text.
+SMALL_SLICE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
