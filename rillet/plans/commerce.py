@@ -78,3 +78,38 @@ FROM (SELECT CAST(row_number() OVER (ORDER BY c_custkey) AS BIGINT) AS k, c_cust
 JOIN (SELECT CAST(row_number() OVER (ORDER BY p_partkey) AS BIGINT) AS k, p_partkey FROM part) p
 ON c.k = p.k
 """
+
+
+def trade_between_nations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly revenue that suppliers of each nation make with customers of each nation.
+
+    The large tables are joined by their own keys; a side is broadcast only where Spark
+    finds it small enough.
+    """
+    names = read_table(spark, tables_dir, "nation").select("n_nationkey", "n_name")
+    customers = read_table(spark, tables_dir, "customer").join(names, F.col("c_nationkey") == F.col("n_nationkey"))
+    suppliers = read_table(spark, tables_dir, "supplier").join(names, F.col("s_nationkey") == F.col("n_nationkey"))
+    lines = read_table(spark, tables_dir, "lineitem").select(
+        "l_orderkey", "l_suppkey", (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")
+    )
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("year"))
+    trade = (
+        lines.where("revenue is not null")
+        .join(orders.where("year is not null"), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(customers.select("c_custkey", F.col("n_name").alias("customer_nation")), F.col("o_custkey") == F.col("c_custkey"))
+        .join(suppliers.select("s_suppkey", F.col("n_name").alias("supplier_nation")), F.col("l_suppkey") == F.col("s_suppkey"))
+    )
+    return trade.groupBy("supplier_nation", "customer_nation", "year").agg(
+        F.count("*").alias("lines"), F.sum("revenue").cast("double").alias("revenue")
+    )
+
+
+TRADE_SQL = """
+SELECT s.n_name AS supplier_nation, c.n_name AS customer_nation, CAST(year(o_orderdate) AS INTEGER) AS year,
+       count(*) AS lines, CAST(sum(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+JOIN supplier ON l_suppkey = s_suppkey
+JOIN nation s ON s_nationkey = s.n_nationkey JOIN nation c ON c_nationkey = c.n_nationkey
+WHERE l_extendedprice * (1 - l_discount) IS NOT NULL AND o_orderdate IS NOT NULL
+GROUP BY ALL
+"""

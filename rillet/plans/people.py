@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.records import parse_persons
 from rillet.operators import ordered, relational, routing
+from rillet.plans.changes import MIRROR_SQL
 from rillet.session import use_utc, work_path
 from rillet.sources import sinks
 from rillet.sources.tables import read_table
@@ -154,3 +155,27 @@ def people_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons saved as a named catalog table (replaced on rerun) and read back."""
     people = persons(_lines(spark, tables_dir))
     return sinks.replace_catalog_table(people, CATALOG_TABLE)
+
+
+def people_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each name occurs in the person files and in the replicated table.
+
+    Names match without their outer spaces and in lower case; empty ones take no part.
+    """
+    from rillet.streaming.changes import person_mirror_upsert
+
+    def counted(df: DataFrame, count: str, other: str) -> DataFrame:
+        names = df.select(F.lower(F.trim("name")).alias("name")).where("name <> ''")
+        return names.groupBy("name").agg(F.count("*").alias(count)).withColumn(other, F.lit(0).cast("long"))
+
+    files = counted(persons(_lines(spark, tables_dir)), "file_lines", "replica_ids")
+    replica = counted(person_mirror_upsert(spark, tables_dir), "replica_ids", "file_lines")
+    return files.unionByName(replica).groupBy("name").agg(F.sum("file_lines").alias("file_lines"), F.sum("replica_ids").alias("replica_ids"))
+
+
+RECONCILIATION_SQL = f"""
+SELECT name, count(*) FILTER (side = 1) AS file_lines, count(*) FILTER (side = 2) AS replica_ids
+FROM (SELECT lower(trim(name, ' ')) AS name, 1 AS side FROM ({PERSONS_SQL})
+      UNION ALL SELECT lower(trim(name, ' ')), 2 FROM ({MIRROR_SQL}))
+WHERE name <> '' GROUP BY name
+"""

@@ -21,6 +21,7 @@ from rillet.session import order_buckets, use_utc
 from rillet.sources.replay import replay, stream_files
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import runner
+from rillet.streaming.keyed_table import KeyedTable, add_up
 
 
 def interval_word_counts_stream(
@@ -28,19 +29,23 @@ def interval_word_counts_stream(
 ) -> DataFrame:
     """Word counts per ``seconds``-long arrival interval, as a stream.
 
-    Each micro-batch counts the lines it took and stores the counts when it
-    ends; nothing is carried over to the next one.  An interval whose lines
-    come in several micro-batches has a row from each, added up on reading.
+    Each micro-batch counts the lines it took and stores the counts when it ends;
+    nothing is carried over to the next one.  The store holds one finished count for
+    each interval and word: lines that come late are added to their interval, and
+    intervals without new lines are not rewritten.
     """
     use_utc(spark)
     lines = stream_table(spark, tables_dir, name).select("arrived_at", "value")
     store, checkpoint = runner.new_run_paths(spark, "interval_word_counts")
+    table = KeyedTable(spark, store, ["batch_start"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch_folder(tokens_per_interval(batch, seconds), batch_id, store)
+        counts = tokens_per_interval(batch, seconds).persist()
+        table.merge(counts, batch_id, add_up(["batch_start", "word"], "cnt"))
+        counts.unpersist()
 
     runner.run_stream(lines, "append", store, checkpoint, handler=count)
-    return runner.read_store(spark, store).groupBy("batch_start", "word").agg(F.sum("cnt").alias("cnt"))
+    return table.read()
 
 
 def word_totals_stream(
@@ -111,52 +116,37 @@ def running_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> Non
 
 
 class RunningTotalsWriter:
-    """``foreachBatch`` handler keeping per-word totals as a versioned table.
+    """``foreachBatch`` handler keeping per-word totals in a stored table.
 
-    Batch ``b`` reads the totals written by batch ``b - 1``, emits each of its
-    rows' running totals (a bucketed running sum inside the batch plus the
-    word's earlier total) and writes the new totals as version ``b``.  A
-    replayed batch reads the same earlier version and overwrites its own, so
-    it changes nothing.  Everything runs as JVM-side DataFrame work.
+    A batch reads the totals of its words as they were before it, emits each of its
+    rows' running totals (a bucketed running sum inside the batch plus the word's
+    earlier total) and adds its own totals to the parts that hold its words.  A
+    replayed batch reads the same earlier totals, so it changes nothing.
     """
 
     def __init__(self, store: str, state: str):
         self.store = store
         self.state = state
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return spark.read.parquet(f"{self.state}/batch={batch_id - 1}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("seq", "word", F.col("n").cast("bigint").alias("n")).persist()
-        running = aggregates.running_sum_by_key(
-            rows, "word", "seq", "n", "in_batch", order_buckets(spark)
-        )
-        totals = rows.groupBy("word").agg(F.sum("n").alias("batch_total"))
-        prev = self._previous(spark, batch_id)
-        if prev is None:
-            out = running.select("seq", "word", F.col("in_batch").alias("running_total"))
-            new_state = totals.select("word", F.col("batch_total").alias("total"))
+        running = aggregates.running_sum_by_key(rows, "word", "seq", "n", "in_batch", order_buckets(spark))
+        totals = rows.groupBy("word").agg(F.sum("n").alias("total"))
+        table = KeyedTable(spark, self.state, ["word"])
+        if batch_id > 0:
+            earlier = table.read(table.touched(rows), before=batch_id)
+            running = running.join(earlier, "word", "left")
         else:
-            out = running.join(prev, "word", "left").select(
-                "seq", "word",
-                (F.col("in_batch") + F.coalesce(F.col("total"), F.lit(0))).alias("running_total"),
-            )
-            new_state = prev.join(totals, "word", "full").select(
-                "word",
-                (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("batch_total"), F.lit(0)))
-                .alias("total"),
-            )
-        runner.write_batch_folder(out, batch_id, self.store)
-        new_state.write.mode("overwrite").parquet(f"{self.state}/batch={batch_id}")
+            running = running.withColumn("total", F.lit(0))
+        total = (F.col("in_batch") + F.coalesce("total", F.lit(0))).cast("bigint")
+        runner.write_batch_folder(running.select("seq", "word", total.alias("running_total")), batch_id, self.store)
+        table.merge(totals, batch_id, add_up(["word"], "total"))
         rows.unpersist()
 
 
 def running_totals_versioned_stream(stream: DataFrame, store: str, state: str, checkpoint: str) -> None:
-    """Emit every arriving tuple's running word total, state kept as table versions."""
+    """Emit every arriving tuple's running word total, with the totals in a stored table."""
     runner.run_stream(stream, "append", store, checkpoint,
                       handler=RunningTotalsWriter(store, state))
 

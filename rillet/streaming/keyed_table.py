@@ -19,6 +19,16 @@ from rillet.streaming.runner import write_batch_folder
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
+def add_up(keys: list[str], value: str) -> Merge:
+    """A merge that keeps the sum of ``value`` for each of ``keys``."""
+
+    def merge(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        every = rows if stored is None else stored.unionByName(rows)
+        return every.groupBy(*keys).agg(F.sum(value).alias(value))
+
+    return merge
+
+
 class KeyedTable:
     """A table at ``path``, split into ``parts`` by the columns ``keys``.
 
@@ -35,9 +45,15 @@ class KeyedTable:
     def last_batch(self) -> int | None:
         return self.spark.read.parquet(f"{self.path}/commits").agg(F.max("batch")).first()[0]
 
-    def read(self, touched: list[int] | None = None) -> DataFrame:
-        """The newest version of all parts, or of those in ``touched``."""
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``rows``."""
+        return [r["part"] for r in rows.select(self._part().alias("part")).distinct().collect()]
+
+    def read(self, touched: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The newest version of all parts, or of those in ``touched``, or as it was ``before`` a batch."""
         commits = self.spark.read.parquet(f"{self.path}/commits").where("part is not null")
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
         newest = commits.groupBy("part").agg(F.max("batch").alias("batch"), F.max_by("n_rows", "batch").alias("n_rows"))
         paths = [
             f"{self.path}/rows/batch={r['batch']}/part={r['part']}"
@@ -56,7 +72,7 @@ class KeyedTable:
         last = self.last_batch() if batch_id > 0 else None
         if last is not None and last >= batch_id:
             return
-        touched = [r["part"] for r in rows.select(self._part().alias("part")).distinct().collect()]
+        touched = self.touched(rows)
         merged = merge(None if last is None else self.read(touched), rows).withColumn("part", self._part())
         if last is None:
             merged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")

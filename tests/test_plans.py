@@ -6,11 +6,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from compare import assert_same
+from compare import assert_same, duck_rows, spark_rows
 
 from rillet.plans import catalog, changes, commerce, events, logs, people, records, text, tuples, words
 from rillet.streaming import events as streamed_events
-from rillet.streaming import jobs
+from rillet.streaming import jobs, unmatched
 
 CASES = [
     (events.json_events_parse, events.JSON_PARSE_SQL),
@@ -96,6 +96,8 @@ CASES = [
     (changes.change_feed_audit, changes.AUDIT_SQL),
     (logs.log_ingest_incremental, logs.LOG_INGEST_SQL),
     (logs.log_table_by_day, logs.LOG_TABLE_SQL),
+    (people.people_reconciliation, people.RECONCILIATION_SQL),
+    (unmatched.unaudited_messages, unmatched.UNAUDITED_SQL),
 ]
 WITHOUT_SQL = [
     records.records_resume_from_ledger, text.text_and_record_lines_union, people.person_tee_age_28,
@@ -153,6 +155,16 @@ def test_delay_quantiles_have_the_right_ranks(spark, sf001):
             assert below - 1 <= share * len(own) + 0.01 * len(own) and upto + 1 >= share * len(own) - 0.01 * len(own)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd", "empty"])
+def test_trade_matches_sql(spark, request, folder):
+    """Revenues are sums of fractions, so their last digits depend on the order of rows."""
+    tables = request.getfixturevalue(folder)
+    got = sorted(spark_rows(commerce.trade_between_nations(spark, tables)), key=str)
+    want = sorted(duck_rows(commerce.TRADE_SQL, tables), key=str)
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in want])
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
