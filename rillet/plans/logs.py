@@ -222,7 +222,9 @@ def log_table_by_day(spark: SparkSession, tables_dir: str, folder: str | None =
     """The typed log table, stored by day and read back."""
     lines, base = _logs(spark, tables_dir), folder or work_path(spark, "log_table")
     store_log_days(lines, base)
-    return spark.read.schema(LOG_TABLE).parquet(f"{base}/days")
+    return spark.read.schema(LOG_TABLE).parquet(f"{base}/days").select(
+        "line_id", "log_date", "event_time", *PIECE_NAMES, "level"
+    )
 
 
 LOG_TABLE_SQL = f"""

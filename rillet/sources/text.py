@@ -29,6 +29,8 @@ def read_parted_lines(spark: SparkSession, folder: str, part_col: str) -> DataFr
 
     Lines end at a line feed, a carriage return or both together.
     """
+    if part_col not in spark.read.text(folder).columns:  # no files, so no parts
+        return spark.createDataFrame([], f"value string, {part_col} string")
     lines = spark.read.schema(f"value string, {part_col} string").text(folder)
     return lines.fillna("", [part_col])  # an empty name has no folder name of its own
 
