@@ -77,7 +77,8 @@ class KeyedTable:
         if last is None:
             merged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
         target = f"{self.path}/rows/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("part").parquet(target)
+        # Gathers each part into few files; a part with very many rows is split.
+        merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(target)
         written = self.spark.read.schema(merged.schema).parquet(target).groupBy("part").count().collect()
         filled = {r["part"]: r["count"] for r in written}
         commit = [(part, filled.get(part, 0)) for part in touched] or [(None, 0)]
