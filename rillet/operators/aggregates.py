@@ -104,3 +104,27 @@ def running_sum_by_key(
     return out.withColumn(out_col, (F.col("_in") + F.col("_prev")).cast("bigint")).drop(
         "_b", "_in", "_prev"
     )
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, weight: str, width: int, out_col: str) -> DataFrame:
+    """Exact median of a whole-number column per key, each row counting ``weight`` times.
+
+    For an even number it is the mean of the middle two.  Values are first counted in
+    intervals of ``width``; only those in the intervals that hold the middle are put in
+    order, so the values of a key are never gathered in one task.  ``keys`` and ``value``
+    must not be null.
+    """
+    interval = F.col(value) - F.pmod(F.col(value), F.lit(width))
+    counted = df.groupBy(*keys, value).agg(F.sum(weight).alias("_n")).withColumn("_interval", interval)
+    whole = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(whole.orderBy("_interval"))
+    # The middle ranks are (total + 1) div 2 and total div 2 + 1.
+    total = F.sum("_n").over(whole)
+    sizes = counted.groupBy(*keys, "_interval").agg(F.sum("_n").alias("_n")).select(
+        *keys, "_interval", (upto - F.col("_n")).alias("_before"), upto.alias("_upto"), total.alias("_total")
+    )
+    middle = "{0} >= (_total + 1) div 2 and {1} < _total div 2 + 1"
+    near = counted.join(sizes.where(middle.format("_upto", "_before")).drop("_upto"), [*keys, "_interval"])
+    rank = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_interval").orderBy(value))
+    ranked = near.withColumn("_rank", rank).where(middle.format("_rank", "_rank - _n"))
+    return ranked.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(out_col))

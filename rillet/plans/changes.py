@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.operators import cdc
+from rillet.operators import cdc, lineage
 from rillet.session import use_utc
 from rillet.sources.tables import read_table
 from rillet.streaming import changes as change_streams
@@ -99,3 +99,30 @@ SELECT change_seq, kind, source_table, id, problem FROM (
   END AS problem FROM p)
 WHERE problem IS NOT NULL
 """
+
+
+def row_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first id of every live row of the replicated tables, and the change it came with."""
+    use_utc(spark)
+    return lineage.row_origins(read_table(spark, tables_dir, "row_changes"))
+
+
+ORIGINS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (change_seq) * FROM row_changes ORDER BY change_seq),
+e AS (
+  SELECT source_table, change_seq AS seq, before.id AS id, false AS live, coalesce(op = 'u' AND before.id <> after.id, false) AS moved
+  FROM c WHERE before.id IS NOT NULL AND (op = 'd' OR op = 'u' AND before.id IS DISTINCT FROM after.id)
+  UNION ALL SELECT source_table, change_seq, after.id, true, coalesce(op = 'u' AND before.id <> after.id, false)
+  FROM c WHERE after.id IS NOT NULL AND op IN ('c', 'u')),
+s AS (SELECT *, coalesce(lag(live) OVER w, false) AS was_live, lead(seq) OVER w IS NULL AS newest
+      FROM e WINDOW w AS (PARTITION BY source_table, id ORDER BY seq)),
+t AS (SELECT *, max(CASE WHEN live AND (moved OR NOT was_live) THEN seq END)
+                  OVER (PARTITION BY source_table, id ORDER BY seq) AS since FROM s),
+r AS (
+  SELECT source_table, id, id AS first_id, since AS first_seq, 0 AS moves, false AS done FROM t WHERE live AND newest
+  UNION ALL
+  SELECT r.source_table, r.id, b.id, CASE WHEN b.was_live THEN b.since ELSE b.seq END, moves + 1, NOT b.was_live
+  FROM r JOIN t b ON b.seq = r.first_seq AND b.moved AND NOT b.live WHERE NOT done)
+SELECT source_table, id, arg_max(first_id, moves) AS first_id, arg_max(first_seq, moves) AS first_seq, max(moves)::BIGINT AS moves
+FROM r GROUP BY ALL
+"""

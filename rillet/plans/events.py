@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.events import parse_json_events
-from rillet.operators import ordered, relational, windows
+from rillet.operators import ordered, rates, relational, windows
 from rillet.session import order_buckets, use_utc, work_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.quarantine import ingest_checked
@@ -151,3 +151,19 @@ def event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.groupBy("name").agg(F.count(F.lit(1)).alias("cnt"), q.alias("q")).select(
         "name", "cnt", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p99_ms")
     )
+
+
+def device_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a device sent far more or far fewer events than in the day before."""
+    return rates.unusual_hours(valid_events(_events(spark, tables_dir)), "name", "received_at")
+
+
+RATE_ALERTS_SQL = f"""
+WITH c AS (SELECT name, date_trunc('hour', received_at) AS h, count(*) AS n FROM ({VALID_EVENTS_SQL}) GROUP BY ALL),
+g AS (SELECT name, unnest(generate_series(min(h), (SELECT max(h) FROM c), INTERVAL 1 HOUR)) AS h FROM c GROUP BY name),
+d AS (SELECT g.name, g.h, coalesce(n, 0)::HUGEINT AS n FROM g LEFT JOIN c ON g.name = c.name AND g.h = c.h),
+w AS (SELECT *, sum(n) OVER p AS s, sum(n * n) OVER p AS q, count(*) OVER p AS hours FROM d
+      WINDOW p AS (PARTITION BY name ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT name, h AS hour_start, n::BIGINT AS cnt, s / 24 AS usual
+FROM w WHERE hours = 24 AND (24 * n - s) * (24 * n - s) > 9 * (24 * q - s * s)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillet.functions.logs import check_log_lines, first_piece_time, with_level
 from rillet.functions.records import comma_pieces
 from rillet.functions.text import is_blank
-from rillet.operators import relational, windows
+from rillet.operators import cascades, relational, windows
 from rillet.session import use_utc, work_path
 from rillet.sources.partitioned import replace_rows
 from rillet.sources.replay import replay
@@ -232,3 +232,29 @@ SELECT line_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS log_date, event_t
        pc[4] AS thread, pc[5] AS module, pc[6] AS class, pc[7] AS method, level
 FROM ({LOG_CHECKS_SQL}) WHERE reason IS NULL
 """
+
+
+def error_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modules whose errors come before errors of other modules on the same host.
+
+    Errors are accepted lines of level ERROR or FATAL in any letter case.
+    """
+    lines = checked_lines(_logs(spark, tables_dir).select("line_id", "value"))
+    pieces = lines.withColumn("pieces", comma_pieces("value")).withColumns({
+        "module": F.get("pieces", F.lit(1 + PIECE_NAMES.index("module"))),
+        "failed": F.col("reason").isNull() & F.upper("level").isin("ERROR", "FATAL"),
+    })
+    errors = relational.keep_where(pieces, "failed", ["host", "module", "event_time"])
+    return cascades.followers(errors, "host", "module", "event_time", 600).withColumnRenamed("events", "errors")
+
+
+ERROR_CASCADES_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS i, event_time AS t, host, pc[5] AS module
+           FROM ({LOG_CHECKS_SQL}) WHERE reason IS NULL AND upper(level) IN ('ERROR', 'FATAL')),
+f AS (SELECT DISTINCT a.module AS cause, b.module, b.i FROM e a JOIN e b
+      ON a.host = b.host AND a.module <> b.module AND a.t < b.t AND a.t >= b.t - INTERVAL 10 MINUTE),
+p AS (SELECT cause, module, count(*) AS followed, sum(count(*)) OVER (PARTITION BY cause) AS f FROM f GROUP BY cause, module),
+m AS (SELECT module, count(*) AS errors, sum(count(*)) OVER () AS n FROM e GROUP BY module)
+SELECT cause, p.module, m.errors, followed, (followed / m.errors) / (f / (c.n - c.errors)) AS lift
+FROM p JOIN m ON p.module = m.module JOIN m c ON p.cause = c.module
+"""

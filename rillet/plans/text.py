@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.pairs import WORD_PAIRS, register_word_pairs
 from rillet.functions.text import SPLIT_MODES, tokens, upper_full, utf8_text
-from rillet.operators import relational, windows
+from rillet.operators import relational, reposts, windows
 from rillet.session import use_utc, work_path
 from rillet.sources import sinks
 from rillet.sources.tables import read_table
@@ -245,3 +245,18 @@ SELECT source, word, cnt, count(*) OVER (PARTITION BY word) AS sources,
        cnt * ln((SELECT count(DISTINCT source) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
 FROM w
 """
+
+
+def feed_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which feeds bring lines first and which repeat them later, and how fast."""
+    lines = _lines(spark, tables_dir)
+    return reposts.repost_report(lines.where(F.col("value").rlike("[^ \\t\\r\\n]")))
+
+
+REPOSTS_SQL = r"""
+WITH l AS (SELECT *, row_number() OVER w AS k, first_value(source) OVER w AS origin, first_value(arrived_at) OVER w AS first_at
+           FROM text_lines WHERE regexp_matches(value, '[^ \t\r\n]') WINDOW w AS (PARTITION BY value ORDER BY arrived_at, line_id))
+SELECT origin, source, count(*) AS reposts, count(DISTINCT value) AS lines,
+       median(epoch_us(arrived_at) - epoch_us(first_at)) / 1000000 AS median_delay_s
+FROM l WHERE k > 1 GROUP BY ALL
+"""

@@ -98,6 +98,10 @@ CASES = [
     (logs.log_table_by_day, logs.LOG_TABLE_SQL),
     (people.people_reconciliation, people.RECONCILIATION_SQL),
     (unmatched.unaudited_messages, unmatched.UNAUDITED_SQL),
+    (events.device_rate_alerts, events.RATE_ALERTS_SQL),
+    (logs.error_cascades, logs.ERROR_CASCADES_SQL),
+    (text.feed_reposts, text.REPOSTS_SQL),
+    (changes.row_origins, changes.ORIGINS_SQL),
 ]
 WITHOUT_SQL = [
     records.records_resume_from_ledger, text.text_and_record_lines_union, people.person_tee_age_28,
