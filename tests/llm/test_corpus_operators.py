@@ -280,6 +280,25 @@ def test_nearest_by_product_is_exact(vectors):
         assert [(n + 1, i) for n, i in enumerate(want)] == [x[:2] for x in sorted(got)]
 
 
+def test_queries_skip_far_shards(spark):
+    """Eight narrow groups of vectors, a shard for each, and some vectors of another length."""
+    rng = np.random.default_rng(4)
+    rows = np.repeat(10 * np.eye(8), 50, axis=0) + 0.1 * rng.standard_normal((400, 8))
+    frame = spark.createDataFrame([*enumerate(rows.tolist()), (400, [99.0]), (420, [99.0] * 9)], "vec_id long, embedding array<double>")
+    length = float(np.linalg.norm(rows, axis=1).max())
+    centres = vantage.Centres(vantage.lengthened(rows[::50], length), length)
+    queries = spark.createDataFrame([(i, rows[i].tobytes(), 90.0, i // 50) for i in range(0, 400, 20)], "vec_id long, vector binary, worst double, searched long")
+    radii = {shard: 1.5 for shard in range(8)}
+    assert vantage._choose(queries, centres, radii, 1.0).count() == 0
+    assert vantage._choose(queries.withColumn("worst", F.lit(float("-inf"))), centres, radii, 1.0).count() == 20 * 7
+
+    got = defaultdict(list)
+    for r in vantage.nearest_by_product(frame, F.col("vec_id") % 20 == 0, 60, shard=40, block=7).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    scores = rows @ rows.T
+    assert got == {q: [i for i in np.argsort(-scores[q]) if i != q][:60] for q in range(0, 400, 20)}
+
+
 def test_near_duplicate_vectors(vectors):
     rows, frame = vectors
     unit = np.array(rows[:-5])
