@@ -76,10 +76,10 @@ class Grid:
         length = np.linalg.norm(noise, axis=1, keepdims=True)
         others = threshold * points + np.sqrt(1 - threshold**2) * noise / np.maximum(length, 1e-12)
         first, second = self._to_centres(points)
-        sums = first[:, :, None] + second[:, None, :]
-        cells = self.home(others)
-        own = sums.reshape(len(points), -1)[np.arange(len(points)), cells]
-        ranks = (sums.reshape(len(points), -1) < own[:, None]).sum(axis=1) + 1
+        homes = self.home(others)
+        own = first[np.arange(len(points)), homes // self.size] + second[np.arange(len(points)), homes % self.size]
+        # Nearer cells are counted half by half, so that memory does not grow with their number.
+        ranks = np.array([np.searchsorted(np.sort(b), mine - a).sum() + 1 for a, b, mine in zip(first, second, own)])
         return int(np.quantile(ranks, recall, method="higher"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def as_matrix(blobs) -> np.ndarray:
@@ -18,8 +19,12 @@ def usable_vectors(embeddings: DataFrame, unit: bool) -> DataFrame:
     """``vec_id`` and the vector as a blob of doubles, scaled to length 1 if ``unit``.
 
     Vectors that are null, empty or zero or that hold null or non-finite
-    components are left out.
+    components are left out, and so are those that have not the most common number of
+    components (the smaller one of two equally common), as they compare with no other.
     """
+    sizes = embeddings.groupBy(F.size("embedding").alias("size")).count().where("size > 0")
+    common = sizes.orderBy(F.desc("count"), "size").first()
+    embeddings = embeddings.where(F.size("embedding") == (common["size"] if common else 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
