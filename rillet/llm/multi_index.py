@@ -80,7 +80,8 @@ class Grid:
         own = first[np.arange(len(points)), homes // self.size] + second[np.arange(len(points)), homes % self.size]
         # Nearer cells are counted half by half, so that memory does not grow with their number.
         ranks = np.array([np.searchsorted(np.sort(b), mine - a).sum() + 1 for a, b, mine in zip(first, second, own)])
-        return int(np.quantile(ranks, recall, method="higher"))
+        # Rounding may count a cell itself among the nearer ones.
+        return min(int(np.quantile(ranks, recall, method="higher")), self.size**2)
 
 
 def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:

@@ -312,6 +312,16 @@ def test_near_duplicate_vectors(vectors):
     assert all(got[i].n_links == 0 for i in range(380, 385))
 
 
+def test_no_more_cells_are_visited_than_exist():
+    points = np.random.default_rng(9).standard_normal((3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    for size in (1, 2, 5):
+        grid = multi_index.Grid(points, size)
+        visits = grid.cells_for(points, 0.5, 1.0)
+        assert 1 <= visits <= size**2
+        assert np.sort(grid.nearest_cells(points[:50], size**2), axis=1).tolist() == [list(range(size**2))] * 50
+
+
 def test_links_count_for_both_vectors(spark):
     """Pairs of near vectors, some of which only one side's search finds."""
     rng = np.random.default_rng(7)
