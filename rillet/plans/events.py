@@ -41,11 +41,11 @@ def valid_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def json_events_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ``(recv_seq, name, event_time)``; invalid payloads go to a reject output."""
+def json_events_parse(spark: SparkSession, tables_dir: str, rejects_folder: str | None = None) -> DataFrame:
+    """Typed ``(recv_seq, name, event_time)``; invalid payloads go to ``rejects_folder``, a new one by default."""
     parsed = parsed_events(_events(spark, tables_dir).select("recv_seq", "payload"))
-    parsed.where(~F.col("valid")).select("recv_seq", "payload").write.mode("overwrite").parquet(
-        work_path(spark, "json_rejects")
+    parsed.where(~F.col("valid")).select("recv_seq", "payload").write.parquet(
+        rejects_folder or work_path(spark, "json_rejects")
     )
     return relational.keep_where(parsed, "valid", ["recv_seq", "name", "event_time"])
 

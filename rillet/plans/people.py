@@ -24,11 +24,11 @@ def persons(lines: DataFrame) -> DataFrame:
     return relational.keep_where(parsed, "ok", ["line_id", "name", "age"])
 
 
-def person_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed person table; lines that do not parse go to a reject output."""
+def person_file_load(spark: SparkSession, tables_dir: str, rejects_folder: str | None = None) -> DataFrame:
+    """Typed person table; lines that do not parse go to ``rejects_folder``, a new one by default."""
     parsed = parse_persons(_lines(spark, tables_dir).select("line_id", "value"), "value")
     rejects = parsed.where(~F.col("ok")).select("line_id", "value")
-    rejects.write.mode("overwrite").parquet(work_path(spark, "person_rejects"))
+    rejects.write.parquet(rejects_folder or work_path(spark, "person_rejects"))
     return relational.keep_where(parsed, "ok", ["line_id", "name", "age"])
 
 

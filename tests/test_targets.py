@@ -10,7 +10,7 @@ import pytest
 from change_models import CHANGE_SCHEMA, change_rows, mutations_model
 
 from rillet.operators import cdc, offsets, ordered
-from rillet.plans import logs
+from rillet.plans import events, logs, people
 from rillet.session import work_path
 from rillet.sources.kafka import resume_options
 from rillet.sources.tables import stream_table
@@ -132,6 +132,14 @@ def test_malformed_log_lines_are_kept_apart(spark, sf001):
     assert sorted(logs.log_level_window_counts(spark, sf001, folder).collect()) == sorted(first)
 
 
+@pytest.mark.parametrize("job,table", [(events.json_events_parse, "json_events"), (people.person_file_load, "person_lines")])
+def test_rejects_go_to_the_callers_folder(spark, odd, job, table):
+    folder = work_path(spark, "rejects")
+    typed = job(spark, odd, folder).count()
+    rejected = spark.read.parquet(folder).count()
+    assert rejected and typed + rejected == spark.read.parquet(f"{odd}/{table}.parquet").count()
+
+
 def test_ingest_restarts_after_failures(spark, sf001):
     failures = iter([True, True])
 
