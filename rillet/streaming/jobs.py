@@ -62,7 +62,7 @@ def word_totals_stream(
     """
     runner.enable_rocksdb_state(spark)
     totals = ticks.groupBy("word").agg(F.sum(F.col("n").cast("bigint")).alias("total"))
-    runner.run_stream(totals, "complete", store, checkpoint)
+    runner.run_stream(totals, "complete", store, checkpoint, stateful=True)
 
 
 def word_totals_stateful(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def running_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> Non
     out = stream.select("seq", "word", "n").groupBy("word").applyInPandasWithState(
         _running_totals, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    runner.run_stream(out, "append", store, checkpoint)
+    runner.run_stream(out, "append", store, checkpoint, stateful=True)
 
 
 class RunningTotalsWriter:

@@ -9,12 +9,13 @@ batch (complete mode) or all rows (append mode).  Progress and state live in the
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.session import checkpoint_root, work_path
+from rillet.session import checkpoint_root, shuffle_partitions, work_path
 
 
 def enable_rocksdb_state(spark: SparkSession) -> None:
@@ -27,6 +28,22 @@ def enable_rocksdb_state(spark: SparkSession) -> None:
         )
 
 
+@contextmanager
+def state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in about one partition for each core.
+
+    Every micro-batch opens and saves all partitions of the state, however few rows it
+    has, so more of them than can run at once only cost time.  A stream that goes on
+    from a checkpoint keeps the number it began with.
+    """
+    key, usual = "spark.sql.shuffle.partitions", shuffle_partitions(spark)
+    spark.conf.set(key, str(min(usual, max(8, spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, str(usual))
+
+
 def write_batch_folder(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch to ``<path>/batch=<id>``, replacing a replayed batch."""
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
@@ -39,11 +56,13 @@ def run_stream(
     checkpoint: str,
     handler: Callable[[DataFrame, int], None] | None = None,
     name: str | None = None,
+    stateful: bool = False,
 ) -> None:
     """Run ``stream`` over all data available now and wait for it to finish.
 
     ``handler(batch_df, batch_id)`` replaces the default batch writer when a
-    job needs its own atomic commit.
+    job needs its own atomic commit.  ``stateful`` streams keep something from one
+    micro-batch to the next; their state is split as in ``state_per_core``.
     """
     fn = handler or (lambda df, bid: write_batch_folder(df, bid, store))
     writer = (
@@ -54,7 +73,8 @@ def run_stream(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    with state_per_core(stream.sparkSession) if stateful else nullcontext():
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -111,3 +111,21 @@ def test_running_totals_streams_over_several_batches(spark, sf001):
         rows = runner.read_store(spark, store)
         assert rows.select("batch").distinct().count() == 3
         assert {r.seq: r.running_total for r in rows.collect()} == want
+
+
+def test_state_has_no_more_partitions_than_can_run_at_once(spark):
+    from rillet.streaming.jobs import word_totals_stream
+
+    store, checkpoint = runner.new_run_paths(spark, "few_states")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "word string, n int")
+    rows.coalesce(1).write.parquet(f"{store}-in")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        word_totals_stream(spark, stream_files(spark, f"{store}-in", rows), store, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sorted(map(tuple, runner.last_batch(spark, store).collect())) == [("a", 4), ("b", 2)]
+    states = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(states) == max(8, spark.sparkContext.defaultParallelism)
