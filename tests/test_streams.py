@@ -20,6 +20,7 @@ from rillet.streaming.events import (
     json_event_window_counts_stream,
     log_level_window_counts_stream,
 )
+from rillet.streaming.unmatched import unmatched_within
 
 
 def test_read_lines_keeps_carriage_returns(spark):
@@ -129,3 +130,29 @@ def test_state_has_no_more_partitions_than_can_run_at_once(spark):
     assert sorted(map(tuple, runner.last_batch(spark, store).collect())) == [("a", 4), ("b", 2)]
     states = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
     assert len(states) == max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_unmatched_rows_of_a_frequent_key(spark):
+    """However many followers a key has, few records of them are kept; made-up rows in three batches, one with copies."""
+    folder = work_path(spark, "unmatched_rows")
+    start = dt.datetime(2026, 3, 2)
+    left, right = [], []
+    for i in range(0, 36000, 20):
+        left.append((i, start + dt.timedelta(seconds=i), "often" if i % 40 else None if i % 400 == 0 else "rare"))
+        if not 9000 <= i < 20000:
+            right.append((None, start + dt.timedelta(seconds=i + 1), "often"))
+    right += [(None, start + dt.timedelta(seconds=s), "rare") for s in (3600, 7200, 30000)]
+    schema = "id int, timestamp timestamp, key string"
+    like = spark.createDataFrame([], schema)
+    for low in (0, 12000, 24000):
+        for name, rows in (("left", left), ("right", right)):
+            some = [r for r in rows if low <= (r[1] - start).total_seconds() < low + 12000]
+            copies = some[-5:] if name == "left" else []
+            spark.createDataFrame(some + copies, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+        streams = [stream_files(spark, f"{folder}/{name}", like) for name in ("left", "right")]
+        got = unmatched_within(streams[0], streams[1].drop("id"), ["id"], "key", 3600, 5, folder + "/state")
+    end = min(left[-1][1], max(r[1] for r in right)) - dt.timedelta(seconds=5)
+    hour = dt.timedelta(hours=1)
+    want = [i for i, t, k in left if t + hour < end and not any(k == f[2] and t <= f[1] <= t + hour for f in right)]
+    assert sorted(r.id for r in got.collect()) == want
+    assert spark.read.parquet(f"{folder}/state/followers").groupBy("batch").count().agg({"count": "max"}).first()[0] <= 8
