@@ -7,7 +7,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import even_cuts
+from rillet.operators.ordered import even_cuts, with_bucket
+from rillet.session import work_path
+
+# Small enough that the one file of a micro-batch is read by many tasks.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def replay(table: DataFrame, order_col: str, folder: str, least: int = 4, rows_per_file: int = 1_000_000) -> Iterator[int]:
@@ -16,14 +20,19 @@ def replay(table: DataFrame, order_col: str, folder: str, least: int = 4, rows_p
     Each file holds the next stretch of rows, at most about ``rows_per_file`` of them;
     there are ``least`` files or more.  A stream that takes one file per micro-batch
     sees the rows in order.  Yields the number of each file once it is there, so that
-    the caller may run its stream in between.
+    the caller may run its stream in between.  The table is first split into its
+    stretches in one pass, so no file needs another scan of the whole table.
     """
+    spark = table.sparkSession
     files = max(least, -(-table.count() // rows_per_file))
-    cuts = [None, *even_cuts(table, order_col, files), None]
-    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        rows = table if low is None else table.where(F.col(order_col) >= low)
-        rows = rows if high is None else rows.where(F.col(order_col) < high)
-        rows.repartition(1).sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+    cuts = even_cuts(table, order_col, files)
+    staged = work_path(spark, "stretches")
+    numbered = with_bucket(table, order_col, cuts, "_stretch").withColumn("_stretch", F.col("_stretch").cast("int"))
+    numbered.repartitionByRange(order_col).write.partitionBy("_stretch").parquet(staged)
+    stretches = spark.read.schema(numbered.schema).parquet(staged)
+    for i in range(len(cuts) + 1):
+        rows = stretches.where(F.col("_stretch") == i).drop("_stretch").repartition(1).sortWithinPartitions(order_col)
+        rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         yield i
 
 

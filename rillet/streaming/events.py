@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators import relational
 from rillet.plans import events, logs
 from rillet.session import use_utc, work_path
 from rillet.sources.replay import replay, stream_files
@@ -32,6 +33,12 @@ def windowed_counts(rows: DataFrame, key: str, size_seconds: int, delay_seconds:
     return counted.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
 
 
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rows that are not ``accepted``; the checks run once for each row."""
+    kept = [c for c in checked.columns if c != "accepted"]
+    return relational.keep_where(checked.withColumn("_rejected", ~F.col("accepted")), "_rejected", kept)
+
+
 def count_closed_windows(
     open_stream: Callable[[], DataFrame],
     check: Callable[[DataFrame], DataFrame],
@@ -51,12 +58,11 @@ def count_closed_windows(
     """
 
     def start() -> None:
-        rejected = check(open_stream()).where(~F.col("accepted")).drop("accepted")
-        runner.run_stream(rejected, "append", f"{folder}/rejected", f"{folder}/checkpoints/rejected")
+        runner.run_stream(rejected_rows(check(open_stream())), "append", f"{folder}/rejected", f"{folder}/checkpoints/rejected")
         checked = check(open_stream()).select(F.when(F.col("accepted"), F.struct("event_time", key)).alias("row"))
         accepted = checked.select(F.explode(F.array_compact(F.array("row"))).alias("row")).select("row.*")
         counts = windowed_counts(accepted, key, size_seconds, delay_seconds)
-        runner.run_stream(counts, "append", f"{folder}/windows", f"{folder}/checkpoints/windows")
+        runner.run_stream(counts, "append", f"{folder}/windows", f"{folder}/checkpoints/windows", stateful=True)
 
     runner.run_with_restarts(start, restarts, restart_delay_seconds)
 

@@ -11,7 +11,7 @@ from compare import duck_rows, spark_rows
 
 from rillet.plans import events, logs
 from rillet.session import work_path
-from rillet.sources.replay import stream_files
+from rillet.sources.replay import replay, stream_files
 from rillet.sources.text import read_lines, stream_lines
 from rillet.streaming import runner
 from rillet.streaming.events import (
@@ -19,6 +19,7 @@ from rillet.streaming.events import (
     count_closed_windows,
     json_event_window_counts_stream,
     log_level_window_counts_stream,
+    rejected_rows,
 )
 from rillet.streaming.unmatched import unmatched_within
 
@@ -63,6 +64,13 @@ def test_watermarked_windows_close_once(spark, sf001, job, marked, rejects, key)
     assert sorted(spark_rows(kept.select(kept.columns[0]))) == sorted(want)
 
 
+def test_rejected_lines_are_parsed_once(spark):
+    lines = spark.range(9).selectExpr("id AS line_id", "'f' AS file_name", "id AS line_no", "concat(id, ',b') AS value")
+    rejected = rejected_rows(logs.check_arrivals(lines))
+    assert rejected.count() == 9
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
 def test_watermarked_windows_survive_failures(spark):
     """A made-up failure between two files changes nothing; rows that are late by then are dropped."""
     folder = work_path(spark, "failing_windows")
@@ -132,6 +140,28 @@ def test_state_has_no_more_partitions_than_can_run_at_once(spark):
     assert len(states) == max(8, spark.sparkContext.defaultParallelism)
 
 
+def test_replay_reads_the_table_equally_often_for_any_number_of_files(spark):
+    from pyspark.sql import functions as F
+
+    def rows_read(files):
+        seen = spark.sparkContext.accumulator(0)
+
+        def number(i):
+            seen.add(1)
+            return i
+
+        table = spark.range(600).select(F.udf(number, "long")("id").alias("seq"))
+        folder = work_path(spark, "replayed")
+        assert list(replay(table, "seq", folder, least=files)) == list(range(files))
+        stretches = spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.min("seq"), F.max("seq"), F.count("*")).collect()
+        bounds = sorted(r[1:] for r in stretches)
+        assert len(bounds) == files and sum(b[2] for b in bounds) == 600
+        assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
+        return seen.value
+
+    assert rows_read(12) == rows_read(3)
+
+
 def test_unmatched_rows_of_a_frequent_key(spark):
     """However many followers a key has, few records of them are kept; made-up rows in three batches, one with copies."""
     folder = work_path(spark, "unmatched_rows")
