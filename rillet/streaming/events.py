@@ -54,12 +54,17 @@ def count_closed_windows(
     ``check`` adds ``accepted``, ``event_time`` and ``key``.  Rejected rows go to
     ``<folder>/rejected`` and closed windows to ``<folder>/windows``, one folder for
     each micro-batch.  After a failure both queries start again from their
-    checkpoints, up to ``restarts`` times.
+    checkpoints, up to ``restarts`` times.  The rows of a micro-batch are dealt to all
+    cores before they are checked, even if they come in one file.
     """
 
+    def checked_rows() -> DataFrame:
+        rows = open_stream()
+        return check(rows.repartition(runner.tasks_at_once(rows.sparkSession)))
+
     def start() -> None:
-        runner.run_stream(rejected_rows(check(open_stream())), "append", f"{folder}/rejected", f"{folder}/checkpoints/rejected")
-        checked = check(open_stream()).select(F.when(F.col("accepted"), F.struct("event_time", key)).alias("row"))
+        runner.run_stream(rejected_rows(checked_rows()), "append", f"{folder}/rejected", f"{folder}/checkpoints/rejected")
+        checked = checked_rows().select(F.when(F.col("accepted"), F.struct("event_time", key)).alias("row"))
         accepted = checked.select(F.explode(F.array_compact(F.array("row"))).alias("row")).select("row.*")
         counts = windowed_counts(accepted, key, size_seconds, delay_seconds)
         runner.run_stream(counts, "append", f"{folder}/windows", f"{folder}/checkpoints/windows", stateful=True)

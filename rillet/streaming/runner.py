@@ -28,6 +28,11 @@ def enable_rocksdb_state(spark: SparkSession) -> None:
         )
 
 
+def tasks_at_once(spark: SparkSession) -> int:
+    """About as many tasks as the cluster runs at the same time."""
+    return max(8, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def state_per_core(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in about one partition for each core.
@@ -37,7 +42,7 @@ def state_per_core(spark: SparkSession) -> Iterator[None]:
     from a checkpoint keeps the number it began with.
     """
     key, usual = "spark.sql.shuffle.partitions", shuffle_partitions(spark)
-    spark.conf.set(key, str(min(usual, max(8, spark.sparkContext.defaultParallelism))))
+    spark.conf.set(key, str(min(usual, tasks_at_once(spark))))
     try:
         yield
     finally:

@@ -71,6 +71,16 @@ def test_rejected_lines_are_parsed_once(spark):
     assert rejected._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
 
 
+def test_rows_of_one_file_are_checked_by_several_tasks(spark):
+    folder = work_path(spark, "one_file")
+    rows = spark.range(1000).selectExpr("id AS seq", "CAST(NULL AS TIMESTAMP) AS event_time", "'a' AS name", "false AS accepted")
+    rows.coalesce(1).write.parquet(f"{folder}/in")
+    count_closed_windows(lambda: stream_files(spark, f"{folder}/in", rows), lambda df: df, "name", folder)
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert rejected.count() == 1000
+    assert len(rejected.inputFiles()) > 1
+
+
 def test_watermarked_windows_survive_failures(spark):
     """A made-up failure between two files changes nothing; rows that are late by then are dropped."""
     folder = work_path(spark, "failing_windows")
