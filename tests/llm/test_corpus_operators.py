@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -162,6 +163,27 @@ def test_passages_are_cut_from_formatted_text(spark):
     assert got == {1: texts[1], 2: "def f():\n    return 1\n\nnext  line", 3: " "}
 
 
+def test_memory_for_seeds_does_not_grow_with_the_window():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 50_000).astype(np.uint64)
+    for window in (13, 50, 200):
+        tracemalloc.start()
+        starts, _, places, keys = substrings._seeded(hashes, np.array([0, 50_000]), window, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 12 * hashes.nbytes
+        assert len(starts) == 50_000 - window + 1
+        assert ((places >= starts) & (places + 5 <= starts + window)).all()
+        seeds = substrings.grams(hashes, 5)
+        assert all(keys[i] == seeds[i : i + window - 4].min() for i in range(0, len(starts), 997))
+
+
+def test_passages_are_cut_once_when_rows_are_filtered_by_the_result(docs, capsys):
+    import corpus_pipeline
+
+    corpus_pipeline.drop_repeated_passages(docs.sparkSession, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_mixing_meets_the_targets(spark):
     rows = [(i, 1 + i * 37 % 90, [None if i % 4 == 0 else "abc"[i % 4 - 1]]) for i in range(3000)] + [(9999, 0, ["empty"])]
     sized = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
