row_origins: bring the changes of each id together once

Symptom: Tracing rows back to their first id shuffled several times the size of row_changes.
Evidence: 250,000 changes (0.01 GB) wrote 52 MB of shuffle data and read 63 MB. Whole changes were shuffled to drop repeats, in three runs of the same step, and the running maxima shuffled a summary that had nearly as many rows as the table, as most ids have few changes.
Fix: Only ids, kinds and numbers of changes are shuffled, once, by id. Both running maxima and the removal of repeats use that placement. Only ids that hold a large share of all changes are cut into slices, and only slices need a summary. Live rows that never moved skip the join with the moves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 334 -> 211 s, shuffle 0.60 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 84 -> 109 MB; at 6 GB of input CPU 797 -> 417 s, shuffle 3.25 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 376 -> 233 s, shuffle 0.60 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 84 -> 109 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.cdc import ROW_KEY
-from rillet.operators.ordered import exclusive_running_max
+from rillet.operators.ordered import exclusive_running_max, place_by_keys
 from rillet.session import checkpoint_root
 
 
@@ -14,6 +14,7 @@ def key_events(changes: DataFrame, seq_col: str) -> DataFrame:
     """What each change does to single ids: ``(source_table, id, seq, live, moved)``.
 
     An update to another id ends the old one and makes the new one live, as ``moved``.
+    A change that was delivered twice has its events twice.
     """
     old, new = F.col("before.id"), F.col("after.id")
     op = F.col("op")
@@ -27,8 +28,7 @@ def key_events(changes: DataFrame, seq_col: str) -> DataFrame:
         ),
         lambda e: e.isNotNull(),
     )
-    once = changes.dropDuplicates([seq_col])
-    return once.select("source_table", F.col(seq_col).alias("seq"), F.inline(event))
+    return changes.select("source_table", F.col(seq_col).alias("seq"), F.inline(event))
 
 
 def follow_back(moves: DataFrame) -> DataFrame:
@@ -57,29 +57,39 @@ def row_origins(changes: DataFrame, seq_col: str = "change_seq") -> DataFrame:
     gives it another id, in place of any row there.  Where the old id wasn't live, the row
     starts at that change under the old id.  ``moves`` counts the changes of id.
 
-    Whether an id is live, and since which change, follows from its own events alone; only
-    the moves, few as a rule, are then joined with each other.
+    Whether an id is live, and since which change, follows from its own events alone, so
+    these are brought together once; only the moves, few as a rule, are then joined with
+    each other.
     """
     checkpoint_root(changes.sparkSession)
-    events = key_events(changes, seq_col)
-    state = exclusive_running_max(
-        events.withColumn("_state", F.struct("seq", "live")), "seq", "_state", "_was", keys=tuple(ROW_KEY)
-    )
+    keys = tuple(ROW_KEY)
+    in_order = Window.partitionBy(*keys, "slice").orderBy(F.col("seq").asc_nulls_last())
+    placed = place_by_keys(key_events(changes, seq_col), keys, "seq", "slice")
+    events = placed.withColumns({"_last": F.lag("seq").over(in_order), "_state": F.struct("seq", "live")})
+    state = exclusive_running_max(events, "seq", "_state", "_was", keys=keys, slice_col="slice")
+    once = state.where("_last is null or _last <> seq")
     was_live = F.coalesce(F.col("_was.live"), F.lit(False))
     start = F.when(F.col("live") & (F.col("moved") | ~was_live), F.struct("seq", "moved"))
-    marked = state.select(*ROW_KEY, "seq", "live", "moved", was_live.alias("was_live"), start.alias("start")).checkpoint()
+    marked = once.select(
+        *keys, "slice", "seq", "live", "moved", was_live.alias("was_live"), start.alias("start"),
+        F.lead("seq").over(in_order).isNull().alias("newest"),
+    )
+    traced = exclusive_running_max(marked, "seq", "start", "since", keys=keys, slice_col="slice")
+    needed = traced.where("newest or moved and not live").checkpoint()
 
-    left = exclusive_running_max(marked, "seq", "start", "since", keys=tuple(ROW_KEY)).where("moved and not live")
     chained = F.col("was_live") & F.col("since.moved")
-    moves = left.select(
+    moves = needed.where("moved and not live").select(
         "seq", F.when(chained, F.col("since.seq")).alias("up"), F.when(~chained, F.col("id")).alias("first_id"),
         F.when(~chained, F.when(F.col("was_live"), F.col("since.seq")).otherwise(F.col("seq"))).alias("first_seq"),
         F.lit(1).cast("long").alias("moves"),
     ).checkpoint()
 
-    ends = marked.groupBy(*ROW_KEY).agg(F.max_by("live", "seq").alias("live"), F.max("start").alias("start")).where("live")
-    found = ends.withColumn("seq", F.when(F.col("start.moved"), F.col("start.seq"))).join(follow_back(moves), "seq", "left")
-    return found.select(
-        *ROW_KEY, F.coalesce("first_id", "id").alias("first_id"), F.coalesce("first_seq", "start.seq").alias("first_seq"),
-        F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
+    last = needed.where("newest").groupBy(*keys).agg(
+        F.max_by("live", "seq").alias("live"), F.max(F.greatest("since", "start")).alias("start")
+    )
+    ends = last.where("live").select(*keys, "start.*")
+    stayed = ends.where("not moved").select(
+        *keys, F.col("id").alias("first_id"), F.col("seq").alias("first_seq"), F.lit(0).cast("long").alias("moves")
     )
+    came = ends.where("moved").join(follow_back(moves), "seq").select(*keys, "first_id", "first_seq", "moves")
+    return stayed.union(came)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from change_models import CHANGE_SCHEMA, change_rows, mutations_model
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,33 @@ def test_exclusive_running_max(spark, values):
         best = v if best is None else max(best, v)
 
 
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_running_max_by_keys(spark, share):
+    """Keys with few rows, and one that holds a share of all rows."""
+    rnd = random.Random(7)
+    rows = [(i, "x" if rnd.random() < share else f"k{rnd.randrange(100)}", rnd.choice([None, rnd.randrange(50)])) for i in range(1000)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int").repartition(5)
+    best, want = {}, {}
+    for seq, k, v in rows:
+        want[seq] = best.get(k)
+        best[k] = max((x for x in (best.get(k), v) if x is not None), default=None)
+    got = ordered.exclusive_running_max(df, "seq", "v", "m", buckets=16, keys=("k",)).collect()
+    assert {r.seq: r.m for r in got} == want and len(got) == len(rows)
+    placed = ordered.place_by_keys(df, ("k",), "seq", "part", buckets=16)
+    sizes = placed.groupBy("k", "part").count().collect()
+    assert max(r["count"] for r in sizes) < 2 * len(rows) / 16
+    assert {r.k for r in sizes if r.part is not None} == ({"x"} if share else set())
+
+
+def test_windows_over_placed_rows_share_one_shuffle(spark):
+    df = spark.range(1000).select("id", (F.col("id") % 100).alias("k"))
+    rows = ordered.place_by_keys(df, ("k",), "id", "part", buckets=16)
+    for name in ("first", "second"):
+        rows = ordered.exclusive_running_max(rows.withColumn("v", -F.col("id")), "id", "v", name, keys=("k",), slice_col="part")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", ""]), st.integers(0, 5)), min_size=1, max_size=60))
 def test_running_sum_by_key(spark, rows):
