change_feed_audit: shuffle each change and its values once

Symptom: Auditing the change feed shuffled several times the size of row_changes.
Evidence: 250,000 changes (0.01 GB) wrote 53 MB of shuffle data and read 65 MB. Whole changes were shuffled an extra time just to find where to cut their order, each changelog row carried its values twice, and a summary by id had nearly as many rows as the table.
Fix: Which ids have very many changes is now read from the number and id columns of the table, without a shuffle. The state of a row is built after its changes are together. Only ids with very many changes need a summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 337 -> 237 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 113 -> 109 MB; at 6 GB of input CPU 678 -> 409 s, shuffle 3.24 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 289 -> 247 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 113 -> 109 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import exclusive_running_max
+from rillet.operators.ordered import exclusive_running_max, place_by_keys
 
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = 0, 1, 2, 3
 
@@ -159,17 +159,23 @@ def merge_versions(history: DataFrame | None, log: DataFrame, seq_col: str, valu
     return ended.withColumn("to_seq", -F.col("_next")).drop("_back", "_next")
 
 
-def contradictions(log: DataFrame, seq_col: str, values: list[str]) -> DataFrame:
+def contradictions(log: DataFrame, seq_col: str, values: list[str], like: DataFrame | None = None) -> DataFrame:
     """Changelog rows that contradict the change before them, each with its ``problem``.
 
     The state of a row is its newest earlier insert, update-after or delete.  An insert
     of a live row is ``insert_live``; an update-before or delete of a row that is not
     live is ``absent``; one whose values differ from the live row's is ``stale``.
+
+    ``like`` may be a table that is cheaper to read than ``log`` and has about its rows of
+    ``(source_table, id, <seq_col>)``; it only tells which ids have very many changes.
     """
     state = F.when(F.col("kind") != UPDATE_BEFORE, F.struct(seq_col, "kind", *values))
+    keys = tuple(ROW_KEY)
+    # The state is a copy of other columns, so it is added once the rows are in place.
+    placed = place_by_keys(log.where("id is not null"), keys, seq_col, "_slice", like).withColumn("_state", state)
     # A change has at most one row of each kind; its update-before comes first.
-    rows = log.where("id is not null").withColumns({"_order": 4 * F.col(seq_col) + F.col("kind"), "_state": state})
-    seen = exclusive_running_max(rows, "_order", "_state", "_before", keys=tuple(ROW_KEY))
+    rows = placed.withColumn("_order", 4 * F.col(seq_col) + F.col("kind"))
+    seen = exclusive_running_max(rows, "_order", "_state", "_before", keys=keys, slice_col="_slice")
     live = F.coalesce(F.col("_before")["kind"] != DELETE, F.lit(False))
     same = F.lit(True)
     for value in values:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators import cdc, lineage
 from rillet.session import use_utc
@@ -83,7 +84,9 @@ WHERE kind <> 3
 
 def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that contradict the ones before them, a sign of lost or repeated events."""
-    return cdc.contradictions(changelog_rows(spark, tables_dir), "change_seq", ["name", "created_at"])
+    log = changelog_rows(spark, tables_dir)
+    ids = read_table(spark, tables_dir, "row_changes").select("source_table", F.coalesce("after.id", "before.id").alias("id"), "change_seq")
+    return cdc.contradictions(log, "change_seq", ["name", "created_at"], like=ids.where("id is not null"))
 
 
 AUDIT_SQL = f"""

@@ -87,6 +87,18 @@ def test_late_and_repeated_changes_leave_the_same_history(spark, seed):
     assert sorted(map(tuple, found)) == problems
 
 
+def test_contradictions_shuffle_no_copies_of_values(spark):
+    rows = random_changes(5)
+    log = cdc.changelog(spark.createDataFrame(rows + rows[:20], CHANGE_SCHEMA))
+    few = spark.createDataFrame([("user", 1, 1)], "source_table string, id long, change_seq long")
+    for like in (None, few, few.where("false")):
+        found = cdc.contradictions(log, "change_seq", ["name", "created_at"], like)
+        assert sorted(map(tuple, found.drop("source_table").collect())) == versions_model(rows)[1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "AS _state" in plan and "AS _state" not in shuffled
+
+
 def test_batches_rewrite_only_the_parts_they_touch(spark):
     table = KeyedTable(spark, work_path(spark, "parts"), ["id"], parts=8)
 
