@@ -357,6 +357,23 @@ def test_links_count_for_both_vectors(spark):
     assert len(pairs) > 100 and all(counts == [1, 1] for counts in pairs)
 
 
+def test_no_null_lists_are_handed_to_python(spark, monkeypatch):
+    linked = multi_index._linked
+
+    def checked():
+        def without_nulls(group, threshold):
+            assert group["cells"].notna().all()
+            return linked(group, threshold)
+
+        return without_nulls
+
+    monkeypatch.setattr(multi_index, "_linked", checked())
+    rows = np.random.default_rng(6).standard_normal((200, 8)).tolist()
+    frame = spark.createDataFrame(list(enumerate([*rows, rows[0]])), "vec_id long, embedding array<double>")
+    got = multi_index.near_duplicate_vectors(frame, 0.99, cell=16).where("n_links > 0").orderBy("vec_id").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 0, True), (200, 1, 0, False)]
+
+
 def test_visitors_of_a_full_cell_are_dealt_to_several_tasks(spark, monkeypatch):
     """A third of the vectors are noisy copies of one."""
     rng = np.random.default_rng(8)
