@@ -357,6 +357,20 @@ def test_links_count_for_both_vectors(spark):
     assert len(pairs) > 100 and all(counts == [1, 1] for counts in pairs)
 
 
+def test_nearest_cells_come_in_order():
+    """Some centres are equal, so some cells are equally near."""
+    points = np.random.default_rng(3).standard_normal((400, 6))
+    grid = multi_index.Grid(points, 7)
+    grid.books[0][1] = grid.books[0][4]
+    grid.books[1][2:4] = grid.books[1][5]
+    first, second = grid._to_centres(points)
+    sums = (first[:, :, None] + second[:, None, :]).reshape(len(points), -1)
+    for count in (1, 10, 49):
+        cells = grid.nearest_cells(points, count)
+        assert all(len(set(row)) == count for row in cells.tolist())
+        assert (np.take_along_axis(sums, cells, 1) == np.sort(sums, axis=1)[:, :count]).all()
+
+
 def test_no_null_lists_are_handed_to_python(spark, monkeypatch):
     linked = multi_index._linked
 
